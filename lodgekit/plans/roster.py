@@ -67,7 +67,8 @@ def roster_rows(residences: DataFrame, micromarkets: DataFrame, cities: DataFram
     )
 
 
-def _roster(spark: SparkSession, source_dir: str) -> DataFrame:
+def roster_for(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The roster rows over the three masters in ``source_dir``, unpublished."""
     return roster_rows(
         read_residences(spark, source_dir),
         read_micromarkets(spark, source_dir),
@@ -85,7 +86,7 @@ def _sum_or_null(column: str) -> F.Column:
 
 def publish_roster(spark: SparkSession, source_dir: str):
     """Publish the roster as a full-refresh snapshot; the row count is observed during the write."""
-    return publish_snapshot(_roster(spark, source_dir), job_dir(spark, "property_roster"))
+    return publish_snapshot(roster_for(spark, source_dir), job_dir(spark, "property_roster"))
 
 
 def property_roster(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def property_roster_row_count(spark: SparkSession, source_dir: str) -> DataFrame
 def property_roster_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the roster as header-first CSV, replacing the previous export; return it read back."""
     published = export_delimited(
-        _roster(spark, source_dir), job_dir(spark, "property_roster_export"), PROPERTY_ROSTER_COLUMNS
+        roster_for(spark, source_dir), job_dir(spark, "property_roster_export"), PROPERTY_ROSTER_COLUMNS
     )
     return read_published(spark, published)
 
@@ -212,7 +213,7 @@ def residence_capacity_anomalies(spark: SparkSession, source_dir: str) -> DataFr
 
 def roster_capacity_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster rows, distinct residences, rooms and beds per city."""
-    return _roster(spark, source_dir).groupBy("city_name").agg(
+    return roster_for(spark, source_dir).groupBy("city_name").agg(
         F.count(F.lit(1)).alias("roster_rows"),
         F.count_distinct("residence_name").alias("residences"),
         _sum_or_null("room_count").alias("rooms"),
@@ -222,7 +223,7 @@ def roster_capacity_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roster_capacity_by_micromarket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster rows, distinct residences, rooms and beds per (micromarket id, name, city)."""
-    return _roster(spark, source_dir).groupBy("micromarket_id", "micromarket_name", "city_name").agg(
+    return roster_for(spark, source_dir).groupBy("micromarket_id", "micromarket_name", "city_name").agg(
         F.count(F.lit(1)).alias("roster_rows"),
         F.count_distinct("residence_name").alias("residences"),
         _sum_or_null("room_count").alias("rooms"),
@@ -232,7 +233,7 @@ def roster_capacity_by_micromarket(spark: SparkSession, source_dir: str) -> Data
 
 def roster_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster rows and beds per city and title-cased category."""
-    return _roster(spark, source_dir).groupBy("city_name", "residence_category").agg(
+    return roster_for(spark, source_dir).groupBy("city_name", "residence_category").agg(
         F.count(F.lit(1)).alias("roster_rows"),
         _sum_or_null("bed_count").alias("beds"),
     )
@@ -240,7 +241,7 @@ def roster_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roster_gender_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster rows and beds per city and raw gender policy, with the share of the city's beds."""
-    per = _roster(spark, source_dir).groupBy("city_name", "gender").agg(
+    per = roster_for(spark, source_dir).groupBy("city_name", "gender").agg(
         F.count(F.lit(1)).alias("roster_rows"),
         _sum_or_null("bed_count").alias("beds"),
     )
@@ -253,7 +254,7 @@ def roster_gender_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_micromarkets_by_beds(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
     """The micromarkets with most beds in each city (rank by strictly-more beds, ties kept)."""
-    roster = _roster(spark, source_dir).where(F.col("city_name").isNotNull() & F.col("micromarket_id").isNotNull())
+    roster = roster_for(spark, source_dir).where(F.col("city_name").isNotNull() & F.col("micromarket_id").isNotNull())
     per = roster.groupBy("city_name", "micromarket_id").agg(
         F.coalesce(F.sum("bed_count"), F.lit(0)).cast("bigint").alias("beds"),
         F.array_sort(F.collect_set("micromarket_name")).alias("micromarket_names"),
@@ -270,7 +271,7 @@ def approx_bed_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFr
     ``percentile_approx`` keeps a bounded sketch per group (partial aggregation
     on the map side), with rank error at most n / accuracy.
     """
-    roster = _roster(spark, source_dir).where(F.col("city_name").isNotNull() & F.col("bed_count").isNotNull())
+    roster = roster_for(spark, source_dir).where(F.col("city_name").isNotNull() & F.col("bed_count").isNotNull())
     return roster.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("bed_count", 0.5, 10000).cast("int").alias("p50"),

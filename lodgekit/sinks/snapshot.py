@@ -44,18 +44,32 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, target: str, record: dict) -> None:
+def _commit(spark: SparkSession, target: str, record: dict, mode: str) -> None:
     payload = json.dumps(record)
     (
         spark.createDataFrame([(payload,)], "value string")
         .coalesce(1)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .text(f"{target}/_log/version={record['version']}")
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except Exception:
+        # Without a JVM gateway (e.g. Spark Connect) let the read below decide.
+        return True
+
+
 def latest_commit(spark: SparkSession, target: str) -> dict | None:
     """The newest commit record of ``target``, or None when nothing was published."""
+    if not path_exists(spark, f"{target}/_log"):
+        return None
     try:
         log = spark.read.text(f"{target}/_log")
     except Exception:
@@ -66,8 +80,8 @@ def latest_commit(spark: SparkSession, target: str) -> dict | None:
     return json.loads(newest["r"])
 
 
-def _write(df: DataFrame, path: str, fmt: str, options: dict | None) -> None:
-    writer = df.write.mode("errorifexists").format(fmt)
+def _write(df: DataFrame, path: str, fmt: str, options: dict | None, mode: str) -> None:
+    writer = df.write.mode(mode).format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -80,16 +94,25 @@ def publish_snapshot(
     fmt: str = "parquet",
     options: dict | None = None,
     count_rows: bool = True,
+    version: str | None = None,
+    meta: str | None = None,
 ) -> Published:
-    """Replace the contents of ``target`` with ``df`` as a new committed version."""
+    """Replace the contents of ``target`` with ``df`` as a new committed version.
+
+    ``version`` names the version explicitly (it must sort after earlier
+    ones); publishing the same version again rewrites it, which makes a
+    replayed streaming batch idempotent.  By default every call gets a new,
+    time-ordered version.  ``meta`` (JSON text) is stored in the commit record.
+    """
     spark = df.sparkSession
-    version = _new_version()
+    mode = "overwrite" if version else "errorifexists"
+    version = version or _new_version()
     path = f"{target}/data/version={version}"
     rows = None
     if count_rows:
         observation = Observation(f"published_rows_{version}")
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    _write(df, path, fmt, options)
+    _write(df, path, fmt, options, mode)
     if count_rows:
         rows = int(observation.get.get("rows", 0))
     record = {
@@ -99,8 +122,9 @@ def publish_snapshot(
         "format": fmt,
         "schema": df.schema.json(),
         "options": options or {},
+        "meta": meta or "{}",
     }
-    _commit(spark, target, record)
+    _commit(spark, target, record, mode)
     return Published(target, version, path, rows, record)
 
 
