@@ -1,9 +1,11 @@
 """Newest-row-per-key deduplication over a version log.
 
 Rows are ranked newest first: the greater timestamp wins, a NULL timestamp
-counts as newer than any value, and the greater tie-break column (binary
-string order) decides between equal timestamps.  Keys compare exactly, and
-all NULL keys form one group.
+counts as newer than any value, and the tie-break columns, each greater first
+with NULL last (binary string order), decide between equal timestamps.  Keys
+compare exactly, and all NULL keys form one group.  ``newest_key`` states the
+same order as an orderable struct, so ``max_by`` aggregations (streaming
+state, skew-safe group-bys) pick exactly the row the window would.
 
 ``latest_per_key`` is ``row_number() ... = 1``; Catalyst turns that filter into
 a partial ``WindowGroupLimit`` below the shuffle, so every map task forwards at
@@ -20,17 +22,28 @@ from pyspark.sql import functions as F
 
 _RN = "__recency_rn"
 
+Tiebreak = str | Sequence[str]
 
-def recency_order(ts: str = "updated_at", tiebreak: str = "id") -> list[Column]:
-    """Newest first, NULL time newest, then greatest tie-break."""
-    return [F.col(ts).desc_nulls_first(), F.col(tiebreak).desc_nulls_last()]
+
+def _tiebreak(tiebreak: Tiebreak) -> list[str]:
+    return [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
+
+
+def recency_order(ts: str = "updated_at", tiebreak: Tiebreak = "id") -> list[Column]:
+    """Newest first, NULL time newest, then each tie-break column greatest first."""
+    return [F.col(ts).desc_nulls_first(), *[F.col(c).desc_nulls_last() for c in _tiebreak(tiebreak)]]
+
+
+def newest_key(ts: str = "updated_at", tiebreak: Tiebreak = "id") -> Column:
+    """The recency order as a struct whose maximum is the newest row."""
+    return F.struct(F.col(ts).isNull(), F.col(ts), *[F.col(c) for c in _tiebreak(tiebreak)])
 
 
 def rank_by_recency(
     df: DataFrame,
     keys: Sequence[str],
     ts: str = "updated_at",
-    tiebreak: str = "id",
+    tiebreak: Tiebreak = "id",
     out: str = "recency_rank",
 ) -> DataFrame:
     """Number rows within each key 1, 2, 3 ... newest first, without gaps."""
@@ -39,7 +52,7 @@ def rank_by_recency(
 
 
 def latest_per_key(
-    df: DataFrame, keys: Sequence[str], ts: str = "updated_at", tiebreak: str = "id"
+    df: DataFrame, keys: Sequence[str], ts: str = "updated_at", tiebreak: Tiebreak = "id"
 ) -> DataFrame:
     """Keep the newest whole row of each key."""
     ranked = rank_by_recency(df, keys, ts, tiebreak, _RN)
@@ -47,7 +60,7 @@ def latest_per_key(
 
 
 def cascade_latest(
-    df: DataFrame, key_sets: Sequence[Sequence[str]], ts: str = "updated_at", tiebreak: str = "id"
+    df: DataFrame, key_sets: Sequence[Sequence[str]], ts: str = "updated_at", tiebreak: Tiebreak = "id"
 ) -> DataFrame:
     """Apply ``latest_per_key`` once per key set, in order.
 

@@ -18,11 +18,11 @@ everything is built-in expressions and a generator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.functions import labels as L
-from lodgekit.operators.dedup import cascade_latest, latest_per_key, rank_by_recency
+from lodgekit.operators.dedup import cascade_latest, latest_per_key, newest_key, rank_by_recency
 from lodgekit.operators.filters import exclude_values, keep_equal
 from lodgekit.operators.reshape import fan_out
 from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, RULE_COLUMNS
@@ -33,6 +33,27 @@ from lodgekit.sources.tables import read_deny, read_rules
 LIVE_STATUS = "ACTIVE"
 LOCATION_THEN_NAME = [["location"], ["name"]]
 
+# Between rows with the same update time: greater id, then the later load,
+# then the remaining columns, so the choice is the same on every run.
+RULE_TIEBREAK = [
+    "id",
+    "loaded_at",
+    "name",
+    "location",
+    "location_type",
+    "booking_type",
+    "scholar_pct",
+    "wp_pct",
+    "hydra_pct",
+    "coaching_pct",
+    "status",
+]
+
+
+def newest_rule_key() -> Column:
+    """Orderable struct whose maximum is the newest rule row."""
+    return newest_key("updated_at", RULE_TIEBREAK)
+
 
 # ---------------------------------------------------------------- stages
 
@@ -42,17 +63,22 @@ def active_rows(rules: DataFrame) -> DataFrame:
     return keep_equal(rules, "status", LIVE_STATUS)
 
 
+def newest_per(rules: DataFrame, keys: list[str]) -> DataFrame:
+    """Newest row per key under the rule order (no status filter)."""
+    return latest_per_key(rules, keys, "updated_at", RULE_TIEBREAK)
+
+
 def newest_per_location(rules: DataFrame) -> DataFrame:
-    return latest_per_key(active_rows(rules), ["location"])
+    return newest_per(active_rows(rules), ["location"])
 
 
 def newest_per_name(rules: DataFrame) -> DataFrame:
-    return latest_per_key(active_rows(rules), ["name"])
+    return newest_per(active_rows(rules), ["name"])
 
 
 def cascade_survivors(rules: DataFrame) -> DataFrame:
     """Newest active row per location, then newest per name among those."""
-    return cascade_latest(active_rows(rules), LOCATION_THEN_NAME)
+    return cascade_latest(active_rows(rules), LOCATION_THEN_NAME, "updated_at", RULE_TIEBREAK)
 
 
 def report_rules(rules: DataFrame, deny: DataFrame) -> DataFrame:
@@ -103,7 +129,7 @@ def active_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_recency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each active rule row numbered within its location, newest first."""
-    ranked = rank_by_recency(active_rows(read_rules(spark, source_dir)), ["location"])
+    ranked = rank_by_recency(active_rows(read_rules(spark, source_dir)), ["location"], "updated_at", RULE_TIEBREAK)
     return ranked.select("id", "name", "location", "updated_at", "recency_rank")
 
 

@@ -74,11 +74,14 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     tasks; the last version of each day takes its end from the first version
     of the location's next active day, found on a per-day summary.
     """
-    rows = (
+    versions = (
         active_rows(read_rules(spark, source_dir))
         .where(F.col("updated_at").isNotNull())
-        .dropDuplicates(["location", "id", "updated_at"])
-        .select(
+        .groupBy("location", "id", "updated_at")
+        # Rows of one version that differ elsewhere: keep the greatest name.
+        .agg(F.max("name").alias("name"))
+    )
+    rows = versions.select(
             "location",
             "id",
             "name",
@@ -86,7 +89,6 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
             F.coalesce("location", F.lit("")).alias("__loc"),
             F.col("location").isNull().alias("__loc_null"),
             F.to_date("updated_at").alias("__day"),
-        )
     )
     keys = ["__loc", "__loc_null", "__day"]
     in_day = Window.partitionBy(*keys).orderBy("updated_at", "id")

@@ -27,9 +27,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.filters import exclude_values
-from lodgekit.plans.allocation import active_rows, allocation_report_rows, unpack_rules
+from lodgekit.plans.allocation import active_rows, allocation_report_rows, newest_per, unpack_rules
 from lodgekit.schemas import ALLOCATION_RULES, RULE_COLUMNS
 from lodgekit.session import run_dir
 from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_published, read_record
@@ -65,12 +64,12 @@ def merge_newest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Newest active row per location over the state and the batch's active rows."""
     incoming = active_rows(batch).select(RULE_COLUMNS)
     combined = incoming if state is None else state.select(RULE_COLUMNS).unionByName(incoming)
-    return latest_per_key(combined, ["location"])
+    return newest_per(combined, ["location"])
 
 
 def report_from_state(state: DataFrame, deny: DataFrame) -> DataFrame:
     """The allocation report from the newest-per-location state."""
-    return unpack_rules(exclude_values(latest_per_key(state, ["name"]), "name", deny))
+    return unpack_rules(exclude_values(newest_per(state, ["name"]), "name", deny))
 
 
 def fold_batch(

@@ -16,27 +16,24 @@ from pyspark.sql import functions as F
 from lodgekit.functions.labels import strip_space
 from lodgekit.functions.text import normalise_name
 from lodgekit.operators.prefix import exclusive_running_max
-from lodgekit.plans.allocation import LIVE_STATUS, active_rows, newest_per_location, report_rules
+from lodgekit.plans.allocation import LIVE_STATUS, active_rows, newest_per_location, newest_rule_key, report_rules
 from lodgekit.schemas import RULE_COLUMNS
 from lodgekit.sources.tables import read_deny, read_rules
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
 
-def _newest_key():
-    """Orderable struct: a NULL update time is newest, then greater time, then greater id."""
-    return F.struct(F.col("updated_at").isNull(), F.col("updated_at"), F.col("id"))
-
-
 def shadowed_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations whose newest active rule lost the name stage, with the row that beat it.
 
     The name winner is an aggregation (``max_by`` combines on the map side), so
     a name shared by many locations does not gather them into one sorted task.
     """
-    winners = newest_per_location(read_rules(spark, source_dir)).select("id", "name", "location", "updated_at")
+    winners = newest_per_location(read_rules(spark, source_dir))
     by_name = winners.groupBy(F.col("name").alias("__name")).agg(
-        F.max_by(F.struct(F.col("id").alias("winner_id"), F.col("location").alias("winner_location")), _newest_key()).alias("__w")
+        F.max_by(
+            F.struct(F.col("id").alias("winner_id"), F.col("location").alias("winner_location")), newest_rule_key()
+        ).alias("__w")
     )
     joined = winners.join(by_name, winners["name"].eqNullSafe(by_name["__name"]))
     lost = joined.where(~F.col("location").eqNullSafe(F.col("__w.winner_location")))

@@ -13,13 +13,12 @@ idempotent and the checkpoint gives exactly-once results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgekit.operators.dedup import latest_per_key
 from lodgekit.operators.filters import exclude_values
-from lodgekit.plans.allocation import LIVE_STATUS, unpack_rules
+from lodgekit.plans.allocation import LIVE_STATUS, newest_per, newest_rule_key, unpack_rules
 from lodgekit.schemas import ALLOCATION_RULES, RULE_COLUMNS
 from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_record
 
@@ -32,15 +31,10 @@ def read_rule_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def newest_key() -> Column:
-    """Orderable struct: NULL update time newest, then greater time, then greater id."""
-    return F.struct(F.col("updated_at").isNull(), F.col("updated_at"), F.col("id"))
-
-
 def newest_per_location_stream(rules: DataFrame) -> DataFrame:
     """Streaming aggregation holding the newest active row per location (NULL locations share one)."""
     active = rules.where(F.col("status") == LIVE_STATUS)
-    kept = active.groupBy("location").agg(F.max_by(F.struct(*RULE_COLUMNS), newest_key()).alias("__row"))
+    kept = active.groupBy("location").agg(F.max_by(F.struct(*RULE_COLUMNS), newest_rule_key()).alias("__row"))
     return kept.select("__row.*")
 
 
@@ -69,7 +63,7 @@ def start_allocation_report(
     """Keep ``target`` publishing the allocation report over the rule stream."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = unpack_rules(exclude_values(latest_per_key(batch, ["name"]), "name", deny))
+        report = unpack_rules(exclude_values(newest_per(batch, ["name"]), "name", deny))
         publish_snapshot(report, target, version=batch_version(batch_id), count_rows=False)
 
     writer = (

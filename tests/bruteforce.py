@@ -28,10 +28,17 @@ def load(source_dir: str, table: str) -> list[dict]:
     return rows
 
 
+TIEBREAK = [
+    "id", "loaded_at", "name", "location", "location_type", "booking_type",
+    "scholar_pct", "wp_pct", "hydra_pct", "coaching_pct", "status",
+]
+
+
 def _newest_key(row):
-    # NULL update time is newest; then greatest id.
+    # NULL update time is newest; then each tie-break column greatest, NULL least.
     ts = row["updated_at"]
-    return (ts is None, ts if ts is not None else datetime.min, row["id"])
+    rest = tuple((row[c] is not None, row[c] if row[c] is not None else 0) for c in TIEBREAK)
+    return (ts is None, ts if ts is not None else datetime.min) + rest
 
 
 def latest_per(rows, key):
