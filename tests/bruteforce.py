@@ -150,3 +150,81 @@ def roster_rows(source_dir: str):
                     )
                 )
     return out
+
+
+# ---------------------------------------------------------------- label documents
+
+GATES = ["S21", "Scholar", "Working Professional", "Hydra", "Coaching"]
+
+
+def py_strip_lower(text):
+    return text.strip().lower()
+
+
+def booking_gates(source_dir: str):
+    out = []
+    for r in load(source_dir, "allocation_rules"):
+        booking = extract_labels(r["booking_type"])
+
+        def gate(label, value):
+            return value if label in booking else "-"
+
+        out.append(
+            (
+                r["id"],
+                r["booking_type"],
+                gate("S21", "100%"),
+                gate("Scholar", _pct(r["scholar_pct"])),
+                gate("Working Professional", _pct(r["wp_pct"])),
+                gate("Hydra", _pct(r["hydra_pct"])),
+                gate("Coaching", _pct(r["coaching_pct"])),
+            )
+        )
+    return out
+
+
+def combined_booking_labels(source_dir: str):
+    counts = defaultdict(int)
+    for r in load(source_dir, "allocation_rules"):
+        for label in set(extract_labels(r["booking_type"])):
+            counts[label] += 1
+    out = []
+    lowered = {g.lower(): g for g in GATES}
+    for label, n in counts.items():
+        if label in GATES:
+            continue
+        norm = py_strip_lower(label)
+        if norm in lowered or "," in label:
+            forms = {norm} | {py_strip_lower(p) for p in label.split(",")}
+            out.append((label, n, sorted(g for g in GATES if g.lower() in forms)))
+    return out
+
+
+def label_components(source_dir: str):
+    rules = [r for r in not_denied(load(source_dir, "allocation_rules"), load(source_dir, "deny_names"))]
+    nodes = [(r["location"], r["id"], set(tokens_of(r["location"]))) for r in rules]
+    nodes = [n for n in nodes if n[2]]
+    parent = list(range(len(nodes)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    first_with = {}
+    for i, (_, _, toks) in enumerate(nodes):
+        for t in toks:
+            if t in first_with:
+                parent[find(i)] = find(first_with[t])
+            else:
+                first_with[t] = i
+    groups = defaultdict(list)
+    for i in range(len(nodes)):
+        groups[find(i)].append(i)
+    out = []
+    for members in groups.values():
+        least = min(nodes[i][1] for i in members)
+        for i in members:
+            out.append((nodes[i][0], nodes[i][1], least, len(members)))
+    return out
