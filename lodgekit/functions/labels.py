@@ -26,8 +26,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -40,7 +42,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-_MALFORMED = object()
+# Ship this module's code with its UDFs, so executors need no installed copy
+# of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -51,14 +56,14 @@ def _clean(text: str) -> str:
     return text
 
 
-def decode(text):
-    """The decoded JSON value of ``text``, or ``_MALFORMED``."""
+def decode(text) -> tuple[bool, object]:
+    """``(True, value)`` when ``text`` is exactly one JSON value, else ``(False, None)``."""
     if text is None:
-        return _MALFORMED
+        return False, None
     try:
-        return json.loads(text)
+        return True, json.loads(text)
     except (ValueError, RecursionError):
-        return _MALFORMED
+        return False, None
 
 
 def label_text(value) -> str:
@@ -97,15 +102,15 @@ def array_depth(value) -> int:
 
 
 def extract_labels(text) -> list[str]:
-    value = decode(text)
-    if value is _MALFORMED:
+    ok, value = decode(text)
+    if not ok:
         return []
     return [label for _, label in walk_labels(value)]
 
 
 def extract_label_paths(text) -> list[dict]:
-    value = decode(text)
-    if value is _MALFORMED:
+    ok, value = decode(text)
+    if not ok:
         return []
     return [
         {"ordinal": i, "depth": depth, "label": label}
@@ -115,8 +120,8 @@ def extract_label_paths(text) -> list[dict]:
 
 def extract_first_label(text):
     """``label`` of element 0 when the document is an array whose first element is an object."""
-    value = decode(text)
-    if isinstance(value, list) and value and isinstance(value[0], dict):
+    ok, value = decode(text)
+    if ok and isinstance(value, list) and value and isinstance(value[0], dict):
         label = value[0].get("label")
         if label is not None:
             return label_text(label)
@@ -126,8 +131,8 @@ def extract_first_label(text):
 def document_shape(text) -> dict:
     if text is None:
         return {"well_formed": None, "max_depth": None}
-    value = decode(text)
-    if value is _MALFORMED:
+    ok, value = decode(text)
+    if not ok:
         return {"well_formed": False, "max_depth": None}
     return {"well_formed": True, "max_depth": array_depth(value)}
 

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from lodgekit.functions.labels import (
-    _MALFORMED,
     array_depth,
     decode,
     extract_first_label,
@@ -77,7 +76,7 @@ def test_malformed_label_documents(spark, source, rules):
         (r["id"], c, r[c])
         for r in rules
         for c in ["location", "location_type", "booking_type"]
-        if r[c] is not None and decode(r[c]) is _MALFORMED
+        if r[c] is not None and not decode(r[c])[0]
     ]
     assert_same_rows(rows_of(documents.malformed_label_documents(spark, source)), as_counter(expected))
 
@@ -86,8 +85,8 @@ def test_deep_label_documents(spark, source, rules):
     counts = Counter((c, r[c]) for r in rules for c in ["location", "booking_type"] if r[c] is not None)
     expected = []
     for (c, doc), n in counts.items():
-        value = decode(doc)
-        if value is not _MALFORMED and array_depth(value) > 4:
+        ok, value = decode(doc)
+        if ok and array_depth(value) > 4:
             expected.append((c, doc, array_depth(value), n))
     assert_same_rows(rows_of(documents.deep_label_documents(spark, source)), as_counter(expected))
 
