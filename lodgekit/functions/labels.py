@@ -183,6 +183,14 @@ def _shape_udf(docs: pd.Series) -> pd.DataFrame:
     )
 
 
+# The walks are deterministic, but marking them otherwise stops Catalyst from
+# copying a walk into a filter it pushes down (which would run it twice).
+_labels_udf = _labels_udf.asNondeterministic()
+_label_paths_udf = _label_paths_udf.asNondeterministic()
+_first_label_udf = _first_label_udf.asNondeterministic()
+_shape_udf = _shape_udf.asNondeterministic()
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -221,14 +229,19 @@ def strip_space(col) -> Column:
     return F.regexp_replace(_c(col), _EDGE_SPACE, "")
 
 
+def split_clean(col, sep: str = ",") -> Column:
+    """Split text at ``sep``, strip each piece of Unicode white space, drop empty pieces."""
+    pieces = F.split(_c(col), re.escape(sep))
+    return F.filter(F.transform(pieces, strip_space), lambda p: p != F.lit(""))
+
+
 def tokens(label_array) -> Column:
     """Location tokens: labels joined by ', ', split at commas, stripped, empties dropped.
 
     Joining first and splitting again is deliberate: a label holding commas
     becomes several tokens.
     """
-    pieces = F.split(labels_text(label_array), ",")
-    return F.filter(F.transform(pieces, strip_space), lambda p: p != F.lit(""))
+    return split_clean(labels_text(label_array), ",")
 
 
 # Booking labels that open a share column, and the share each one shows.

@@ -2,13 +2,20 @@
 
 Two nodes are linked when they share a key; a component is a maximal set of
 nodes connected through links.  Rather than emitting all node pairs of a key
-(quadratic in the key's size), labels propagate through the keys themselves:
-each key takes the least label among its nodes, each node the least label among
-its keys, until nothing changes.  Every round is two aggregations with map-side
-combining, so a key shared by a large share of the nodes costs no more than any
-other.  Each round's labels are written with ``checkpoint()`` into the
-cluster's checkpoint folder, so lineage stays one round long and an executor
-lost late in the loop costs one round, not a replay of the loop.
+(quadratic in the key's size), every node keeps a parent pointer to the least
+node it is known to be connected to, and each round
+
+* hooks: a key takes the least parent among its nodes, and each node moves
+  its parent to the least value offered by its keys;
+* jumps: each node then adopts its parent's parent (pointer jumping), which
+  halves path lengths and brings the number of rounds close to logarithmic.
+
+The loop ends when no parent changes; every node then points at the least node
+of its component.  Each round is a few aggregations and equi-joins with
+map-side combining (adaptive execution splits a key or parent holding a large
+share of the nodes), and its result is written as a table in the cluster's
+shared work folder, so lineage stays one round long and a lost executor costs
+one round, not a replay of the loop.
 """
 
 from __future__ import annotations
@@ -16,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgekit.session import ensure_checkpoint_dir
+from lodgekit.session import materialize, remove_own_folder, run_dir
 
 
 def connected_components(
@@ -25,31 +32,52 @@ def connected_components(
     key: str,
     label: str,
     *,
-    max_rounds: int = 10_000,
+    max_rounds: int = 1_000,
 ) -> DataFrame:
-    """Return ``(node, component)``: the least ``label`` among the nodes of each node's component.
+    """Return ``(node, component, component_size)`` for every node of ``incidence``.
 
     ``incidence`` holds one row per (node, key) pair and a ``label`` per node
-    (the same on all of that node's rows).  Nodes must not be NULL.
+    (the same on all of that node's rows); ``component`` is the least label in
+    the node's component.  Nodes must not be NULL.
     """
-    ensure_checkpoint_dir(incidence.sparkSession)
-    edges = incidence.select(F.col(node).alias("__node"), F.col(key).alias("__key")).distinct()
-    edges = edges.checkpoint()
-    labels = incidence.groupBy(F.col(node).alias("__node")).agg(F.min(label).alias("__label")).checkpoint()
-
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "__node").groupBy("__key").agg(F.min("__label").alias("__key_label"))
-        proposed = edges.join(key_min, "__key").groupBy("__node").agg(F.min("__key_label").alias("__proposed"))
-        updated = labels.join(proposed, "__node", "left").select(
+    spark = incidence.sparkSession
+    work = run_dir(spark, "components")
+    labels = materialize(
+        incidence.groupBy(F.col(node).alias("__node")).agg(F.min(label).alias("__label")), f"{work}/labels"
+    )
+    edges = materialize(incidence.select(F.col(node).alias("__node"), F.col(key).alias("__key")).distinct(), f"{work}/edges")
+    parent = labels.select("__node", F.col("__node").alias("__parent"))
+
+    for round_no in range(max_rounds):
+        key_min = edges.join(parent, "__node").groupBy("__key").agg(F.min("__parent").alias("__offer"))
+        offers = edges.join(key_min, "__key").groupBy("__node").agg(F.min("__offer").alias("__offer"))
+        hooked = parent.join(offers, "__node").select(
+            "__node", "__parent", F.least("__parent", "__offer").alias("__hooked")
+        )
+        grand = hooked.select(F.col("__node").alias("__to"), F.col("__hooked").alias("__grand"))
+        jumped = hooked.join(grand, F.col("__hooked") == F.col("__to"), "left").select(
             "__node",
-            F.least("__label", F.coalesce("__proposed", "__label")).alias("__label"),
-            (F.col("__proposed") < F.col("__label")).alias("__changed"),
+            F.least("__hooked", F.coalesce("__grand", "__hooked")).alias("__new"),
+            "__parent",
+        )
+        updated = materialize(
+            jumped.select(
+                "__node", F.col("__new").alias("__parent"), (F.col("__new") != F.col("__parent")).alias("__changed")
+            ),
+            f"{work}/round-{round_no:05d}",
         )
-        updated = updated.checkpoint()
-        changed = updated.where("__changed").limit(1).count()
-        labels = updated.select("__node", "__label")
-        if changed == 0:
+        parent = updated.select("__node", "__parent")
+        if updated.where("__changed").isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("__node").alias(node), F.col("__label").alias("component"))
+
+    members = parent.join(labels, "__node")
+    per_root = members.groupBy("__parent").agg(
+        F.min("__label").alias("component"), F.count(F.lit(1)).alias("component_size")
+    )
+    result = materialize(
+        members.join(per_root, "__parent").select(F.col("__node").alias(node), "component", "component_size"),
+        f"{work}/result",
+    )
+    return result

@@ -51,6 +51,42 @@ def rank_by_recency(
     return df.withColumn(out, F.row_number().over(window))
 
 
+def rank_by_recency_split(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "updated_at",
+    tiebreak: Tiebreak = "id",
+    out: str = "recency_rank",
+) -> DataFrame:
+    """``rank_by_recency`` without gathering a whole key into one task.
+
+    Each key is cut into calendar-day slices of ``ts`` (NULL times first,
+    then the newest day first, matching the recency order).  Rows are numbered
+    within their slice, and each slice is offset by the number of rows in the
+    key's newer slices, taken from a per-(key, day) count table.  A key
+    holding a large share of the rows is thus spread over as many tasks as it
+    has active days.
+    """
+    key_cols = []
+    for i, k in enumerate(keys):
+        key_cols += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__k{i}"), F.col(k).isNull().alias(f"__kn{i}")]
+    slice_keys = [c for i in range(len(keys)) for c in (f"__k{i}", f"__kn{i}")]
+    # NULL time sorts newest, so it gets the greatest slice number.
+    day = F.coalesce(F.unix_date(F.to_date(F.col(ts))), F.lit(2**31 - 1)).alias("__slice")
+    sliced = df.select("*", *key_cols, day)
+
+    per_slice = Window.partitionBy(*slice_keys, "__slice").orderBy(*recency_order(ts, tiebreak))
+    numbered = sliced.withColumn("__in_slice", F.row_number().over(per_slice))
+
+    counts = sliced.groupBy(*slice_keys, "__slice").agg(F.count(F.lit(1)).alias("__n"))
+    newer = Window.partitionBy(*slice_keys).orderBy(F.col("__slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*slice_keys, "__slice", F.coalesce(F.sum("__n").over(newer), F.lit(0)).alias("__offset"))
+
+    joined = numbered.join(offsets, [*slice_keys, "__slice"])
+    ranked = joined.withColumn(out, (F.col("__offset") + F.col("__in_slice")).cast("int"))
+    return ranked.drop(*slice_keys, "__slice", "__in_slice", "__offset")
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], ts: str = "updated_at", tiebreak: Tiebreak = "id"
 ) -> DataFrame:

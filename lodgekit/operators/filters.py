@@ -33,6 +33,15 @@ def merge_lists(*lists: DataFrame, column: str = "name") -> DataFrame:
     return merged.distinct()
 
 
+def exclude_literals(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Drop rows whose ``column`` is exactly one of ``values``; NULL stays.
+
+    For a short literal list; ``isin`` becomes a hashed ``InSet`` above ten
+    values.  A bare ``~isin`` would drop NULLs, hence the ``coalesce``.
+    """
+    return df.where(~F.coalesce(F.col(column).isin(values), F.lit(False)))
+
+
 def exclude_values(df: DataFrame, column: str, deny: DataFrame, deny_column: str = "name") -> DataFrame:
     """Drop rows whose ``column`` equals some ``deny_column`` value exactly; NULL stays.
 

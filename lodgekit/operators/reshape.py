@@ -11,6 +11,11 @@ def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
     return df.select([(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
+def with_columns(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
+    """Replace or append columns in one projection (existing names keep their place)."""
+    return df.withColumns(mapping)
+
+
 def fan_out(df: DataFrame, array_col: str, out: str, default: str = "") -> DataFrame:
     """One row per element of ``array_col``, other columns copied.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.functions import labels as L
-from lodgekit.operators.dedup import cascade_latest, latest_per_key, newest_key, rank_by_recency
+from lodgekit.operators.dedup import cascade_latest, latest_per_key, newest_key, rank_by_recency_split
 from lodgekit.operators.filters import exclude_values, keep_equal
 from lodgekit.operators.reshape import fan_out
 from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, RULE_COLUMNS
@@ -129,7 +129,7 @@ def active_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_recency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each active rule row numbered within its location, newest first."""
-    ranked = rank_by_recency(active_rows(read_rules(spark, source_dir)), ["location"], "updated_at", RULE_TIEBREAK)
+    ranked = rank_by_recency_split(active_rows(read_rules(spark, source_dir)), ["location"], "updated_at", RULE_TIEBREAK)
     return ranked.select("id", "name", "location", "updated_at", "recency_rank")
 
 

@@ -78,13 +78,16 @@ def fold_batch(
     state_dir: str,
     upper: datetime,
     deny: DataFrame | None = None,
+    done: Progress | None = None,
 ) -> Progress:
     """Merge loads after the last committed bound and up to ``upper`` into the state.
 
     When ``deny`` is given the report is republished from the new state.  A
     bound at or before the committed one merges nothing and changes nothing.
+    ``done`` is the progress just read or returned by the previous batch; by
+    default it is read from the commit log.
     """
-    done = progress(spark, state_dir)
+    done = done or progress(spark, state_dir)
     if done.loaded_through is not None and upper <= done.loaded_through:
         return done
     batch = rules.where(F.col("loaded_at") <= _ts(upper))
@@ -126,11 +129,11 @@ def run_incremental(
     """Fold every bound in order; safe to call again after a stop."""
     done = progress(spark, state_dir)
     for upper in bounds:
-        done = fold_batch(spark, rules, state_dir, upper, deny)
+        done = fold_batch(spark, rules, state_dir, upper, deny, done)
     return done
 
 
-def latest_per_location_merge(spark: SparkSession, source_dir: str, batches: int = 6) -> DataFrame:
+def latest_per_location_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
     """Upsert the rule table in load-time batches into a newest-per-location table; return it."""
     rules = read_rules(spark, source_dir)
     state_dir = run_dir(spark, "latest_per_location_merge")
@@ -141,7 +144,7 @@ def latest_per_location_merge(spark: SparkSession, source_dir: str, batches: int
     return read_record(spark, record).select(RULE_COLUMNS)
 
 
-def allocation_report_incremental(spark: SparkSession, source_dir: str, batches: int = 6) -> DataFrame:
+def allocation_report_incremental(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
     """Keep the allocation report current by folding in rule loads in batches; return the last publication."""
     rules, deny = read_rules(spark, source_dir), read_deny(spark, source_dir)
     state_dir = run_dir(spark, "allocation_report_incremental")

@@ -59,6 +59,27 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, folder: str):
+    """Write ``df`` as a Parquet table under ``folder`` and read it back.
+
+    Cuts lineage in a single pass (``checkpoint()`` computes the last stage
+    twice), and the table lives in the shared folder, so it survives the loss
+    of any executor.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder this run created (best effort)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        pass
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
     root = shared_dir(spark)

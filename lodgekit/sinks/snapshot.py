@@ -162,7 +162,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": NULL_MARKER,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
