@@ -80,4 +80,7 @@ def connected_components(
         members.join(per_root, "__parent").select(F.col("__node").alias(node), "component", "component_size"),
         f"{work}/result",
     )
+    # The round tables were only stepping stones of this run.
+    for scratch in ["labels", "edges", *[f"round-{i:05d}" for i in range(round_no + 1)]]:
+        remove_own_folder(spark, f"{work}/{scratch}")
     return result

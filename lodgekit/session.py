@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "lodgekit.output.dir"
+WORK_DIR_CONF = "lodgekit.work.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -27,7 +28,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 def shared_dir(spark: SparkSession) -> str:
     """Root of the cluster-wide work folder (``spark.checkpoint.dir``)."""
-    root = _conf(spark, "spark.checkpoint.dir")
+    root = _conf(spark, "spark.checkpoint.dir") or _conf(spark, WORK_DIR_CONF)
     if root:
         return root.rstrip("/")
     master = _conf(spark, "spark.master") or ""
@@ -36,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="lodgekit-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    spark.conf.set(WORK_DIR_CONF, root)
     try:
         spark.sparkContext.setCheckpointDir(root)
     except Exception:
@@ -78,15 +79,3 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     except Exception:
         pass
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    root = shared_dir(spark)
-    try:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root

@@ -31,7 +31,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Jobs publish under the shared folder; tests set their own when it is unset.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
+        session.conf.set("lodgekit.work.dir", work)
     session.conf.set("lodgekit.output.dir", f"{work}/out")
     yield session
     session.stop()
