@@ -20,7 +20,7 @@ one round, not a replay of the loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgekit.session import materialize, remove_own_folder, run_dir
@@ -60,14 +60,14 @@ def connected_components(
             F.least("__hooked", F.coalesce("__grand", "__hooked")).alias("__new"),
             "__parent",
         )
+        # Changes are counted while the round is written, not in a second pass.
+        changes = Observation(f"components-{work.rsplit('/', 1)[-1]}-{round_no}")
+        round_rows = jumped.select("__node", F.col("__new").alias("__parent"), (F.col("__new") != F.col("__parent")).alias("__changed"))
         updated = materialize(
-            jumped.select(
-                "__node", F.col("__new").alias("__parent"), (F.col("__new") != F.col("__parent")).alias("__changed")
-            ),
-            f"{work}/round-{round_no:05d}",
+            round_rows.observe(changes, F.count_if("__changed").alias("changed")), f"{work}/round-{round_no:05d}"
         )
         parent = updated.select("__node", "__parent")
-        if updated.where("__changed").isEmpty():
+        if changes.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
