@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose answer plain SQL can state.
+"""Oracle SQL for the queries whose answer plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes the same rows as the job of that name,
 written for DuckDB over views named like the input tables.  The test suite runs

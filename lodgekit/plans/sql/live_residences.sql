@@ -1,2 +1,2 @@
--- live_residences: reference answer in DuckDB SQL over views named like the tables.
+-- live_residences: expected rows in DuckDB SQL over views named like the tables.
 select * from residences where residence_name not like '%Dropped%' and core_residence_name not like '%Dropped'

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL, against DuckDB over the same Parquet tables."""
+"""Every query that has oracle SQL, against DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -31,13 +31,13 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def test_every_reference_query_has_a_job():
+def test_every_oracle_query_has_a_job():
     assert sorted(JOBS) == oracle.names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", oracle.names())
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_oracle_sql(spark, data_root, scale, name):
     source = f"{data_root}/{scale}"
     df = JOBS[name](spark, source)
     con = duck(source)
