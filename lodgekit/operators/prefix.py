@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgekit.session import materialize, run_dir
+
 _BUCKET = "__range_bucket"
 
 
@@ -39,12 +41,17 @@ def exclusive_running_max(
     must not be NULL.
 
     Work: one pass to collapse rows per order value (partial aggregation, so a
-    value shared by a large share of the rows costs one row per task), a
-    quantile sketch for the range bounds (``ranges`` values reach the driver),
+    value shared by a large share of the rows costs one row per task), written
+    once to the shared work folder; a quantile sketch over it for the range
+    bounds (``ranges`` values reach the driver),
     one shuffle by range for the per-range running maximum, and a join of the
     per-value result back onto the rows.
     """
-    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("__value_max"))
+    spark = df.sparkSession
+    # Materialized once: both the sketch and the prefix read it.
+    per_value = materialize(
+        df.groupBy(order_col).agg(F.max(value_col).alias("__value_max")), f"{run_dir(spark, 'running-max')}/per-value"
+    )
     fractions = [i / ranges for i in range(1, ranges)]
     sketch = per_value.select(F.percentile_approx(order_col, fractions, int(1 / relative_error)).alias("b")).first()
     bounds = sorted(set(b for b in (sketch["b"] or []) if b is not None))
