@@ -35,13 +35,19 @@ def with_load_date(rules: DataFrame) -> DataFrame:
     return typed.select(*RULE_COLUMNS, F.to_date("loaded_at").alias("load_date"))
 
 
-def write_by_load_date(rules: DataFrame, target: str) -> None:
-    """Write partitioned by ``load_date``, replacing only the partitions this run rewrites."""
-    # Rebalance clusters rows by load date so each date gets few files, and
-    # adaptive execution splits a date holding a large share of the rows.
+def write_by_load_date(rules: DataFrame, target: str, slices: int | None = None) -> None:
+    """Write partitioned by ``load_date``, replacing only the partitions this run rewrites.
+
+    Rows are range-partitioned on (load_date, id) into ``slices`` write tasks
+    (default: the session's shuffle partitions): each task writes a run of
+    consecutive dates, so most dates get one file, and a date holding a large
+    share of the rows is cut by id across several tasks instead of one.
+    """
+    spark = rules.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         with_load_date(rules)
-        .hint("rebalance", "load_date")
+        .repartitionByRange(slices, "load_date", "id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
