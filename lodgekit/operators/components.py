@@ -38,7 +38,7 @@ def connected_components(
 
     ``incidence`` holds one row per (node, key) pair and a ``label`` per node
     (the same on all of that node's rows); ``component`` is the least label in
-    the node's component.  Nodes must not be NULL.
+    the node's component.  Nodes and keys must not be NULL.
     """
     spark = incidence.sparkSession
     work = run_dir(spark, "components")
@@ -49,10 +49,12 @@ def connected_components(
     parent = labels.select("__node", F.col("__node").alias("__parent"))
 
     for round_no in range(max_rounds):
-        key_min = edges.join(parent, "__node").groupBy("__key").agg(F.min("__parent").alias("__offer"))
-        offers = edges.join(key_min, "__key").groupBy("__node").agg(F.min("__offer").alias("__offer"))
-        hooked = parent.join(offers, "__node").select(
-            "__node", "__parent", F.least("__parent", "__offer").alias("__hooked")
+        # A node belongs to its own keys, so what its keys offer is never above
+        # its parent; the old parent rides along to detect changes.
+        linked = edges.join(parent, "__node")
+        key_min = linked.groupBy("__key").agg(F.min("__parent").alias("__offer"))
+        hooked = linked.join(key_min, "__key").groupBy("__node").agg(
+            F.min("__parent").alias("__parent"), F.min("__offer").alias("__hooked")
         )
         grand = hooked.select(F.col("__node").alias("__to"), F.col("__hooked").alias("__grand"))
         jumped = hooked.join(grand, F.col("__hooked") == F.col("__to"), "left").select(
