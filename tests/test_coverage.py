@@ -117,3 +117,33 @@ def test_city_allocation_coverage(spark, source, report):
         beds = sum(r[5] for r in rows if r[0] in hit and r[5] is not None)
         expected.append((city, len(live), len(hit), beds, len(hit) / len(live)))
     assert_same_rows(rows_of(coverage.city_allocation_coverage(spark, source)), as_counter(expected))
+
+
+def test_allocation_report_by_city(spark, source, report):
+    cities = bruteforce.load(source, "cities")
+    city_name = defaultdict(list)
+    for c in cities:
+        city_name[c["uuid"]].append(c["city_name"])
+    places = set()
+    for c in cities:
+        if c["city_name"] is not None:
+            places.add(("City", c["city_name"], c["city_name"]))
+    for m in bruteforce.load(source, "micromarkets"):
+        for name in city_name.get(m["city_id"], []):
+            if m["micromarket_name"] is not None:
+                places.add(("Micromarket", m["micromarket_name"], name))
+    for row in bruteforce.roster_rows(source):
+        if row[0] is not None and row[8] is not None:
+            places.add(("Residence", row[0], row[8]))
+    resolve = defaultdict(list)
+    for level, token, name in places:
+        resolve[(level, token)].append(name)
+    groups = defaultdict(lambda: [0, set()])
+    for row in report:
+        if row[7] == "":
+            continue
+        for name in resolve.get((row[6], row[7]), [None]):
+            groups[(name, row[6])][0] += 1
+            groups[(name, row[6])][1].add(row[0])
+    expected = [(name, level, n, len(ids)) for (name, level), (n, ids) in groups.items()]
+    assert_same_rows(rows_of(coverage.allocation_report_by_city(spark, source)), as_counter(expected))
