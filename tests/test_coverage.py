@@ -147,3 +147,24 @@ def test_allocation_report_by_city(spark, source, report):
             groups[(name, row[6])][1].add(row[0])
     expected = [(name, level, n, len(ids)) for (name, level), (n, ids) in groups.items()]
     assert_same_rows(rows_of(coverage.allocation_report_by_city(spark, source)), as_counter(expected))
+
+
+def test_bed_quantiles_within_rank_tolerance(spark, source):
+    import math
+
+    from lodgekit.plans import roster
+
+    beds = defaultdict(list)
+    for row in bruteforce.roster_rows(source):
+        if row[8] is not None and row[5] is not None:
+            beds[row[8]].append(row[5])
+    got = {r["city_name"]: r for r in roster.approx_bed_quantiles_by_city(spark, source).collect()}
+    assert set(got) == set(beds)
+    for city, values in beds.items():
+        values.sort()
+        n = len(values)
+        assert got[city]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target, slack = math.ceil(q * n), max(1, 0.01 * n)
+            positions = [i + 1 for i, v in enumerate(values) if v == got[city][col]]
+            assert positions and min(abs(p - target) for p in positions) <= slack, (city, col)
