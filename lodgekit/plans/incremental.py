@@ -91,8 +91,13 @@ def fold_batch(
     if done.loaded_through is not None and upper <= done.loaded_through:
         return done
     batch = rules.where(F.col("loaded_at") <= _ts(upper))
+    if "load_date" in rules.columns:
+        # On the load-date partitioned lake table the batch reads only its own partitions.
+        batch = batch.where(F.col("load_date") <= F.lit(upper.date()))
     if done.loaded_through is not None:
         batch = batch.where(F.col("loaded_at") > _ts(done.loaded_through))
+        if "load_date" in rules.columns:
+            batch = batch.where(F.col("load_date") >= F.lit(done.loaded_through.date()))
     state = None if done.record is None else read_record(spark, done.record)
     merged = merge_newest(state, batch)
     number = done.batch + 1

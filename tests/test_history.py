@@ -183,3 +183,17 @@ def test_extract_rejects_values_that_do_not_fit(spark):
     )
     with pytest.raises(Exception):
         extract.write_by_load_date(bad, target)
+
+
+def test_incremental_over_lake_table_prunes_partitions(spark, sf01):
+    target = tempfile.mkdtemp(prefix="lodgekit-lake-") + "/rules"
+    extract.write_by_load_date(read_rules(spark, sf01), target)
+    lake = extract.read_extract(spark, target)
+    state = tempfile.mkdtemp(prefix="lodgekit-incr-")
+    bounds = incremental.load_bounds(lake, 3)
+    # The batch filter on a partitioned source must reach the partition listing.
+    plan = lake.where(F.col("load_date") <= F.lit(bounds[0].date()))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_date" in plan
+    incremental.run_incremental(spark, lake, state, bounds)
+    got = incremental.read_record(spark, incremental.latest_commit(spark, f"{state}/state")).select(RULE_COLUMNS)
+    assert_same_rows(rows_of(got), as_counter(_newest_per_location(sf01)))
