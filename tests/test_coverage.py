@@ -168,3 +168,17 @@ def test_bed_quantiles_within_rank_tolerance(spark, source):
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got[city][col]]
             assert positions and min(abs(p - target) for p in positions) <= slack, (city, col)
+
+
+def test_rule_share_overflow(spark, source):
+    rules = bruteforce.not_denied(bruteforce.load(source, "allocation_rules"), bruteforce.load(source, "deny_names"))
+    gates = [("Scholar", "scholar_pct"), ("Working Professional", "wp_pct"), ("Hydra", "hydra_pct"), ("Coaching", "coaching_pct")]
+    expected = []
+    for r in rules:
+        labels = extract_labels(r["booking_type"])
+        values = [r[p] for label, p in gates if label in labels and r[p] is not None]
+        total = sum(values, Decimal(0)) if values else None
+        over = sorted(p for _, p in gates if r[p] is not None and r[p] > 100)
+        if (total is not None and total > 100) or over:
+            expected.append((r["id"], r["name"], total, over))
+    assert_same_rows(rows_of(coverage.rule_share_overflow(spark, source)), as_counter(expected))
