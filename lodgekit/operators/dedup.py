@@ -60,20 +60,22 @@ def rank_by_recency_split(
 ) -> DataFrame:
     """``rank_by_recency`` without gathering a whole key into one task.
 
-    Each key is cut into calendar-day slices of ``ts`` (NULL times first,
-    then the newest day first, matching the recency order).  Rows are numbered
-    within their slice, and each slice is offset by the number of rows in the
-    key's newer slices, taken from a per-(key, day) count table.  A key
-    holding a large share of the rows is thus spread over as many tasks as it
-    has active days.
+    Each key is cut into hour slices of ``ts`` as stored (NULL times first,
+    then the newest hour first, matching the recency order).  Rows are
+    numbered within their slice, and each slice is offset by the number of
+    rows in the key's newer slices, taken from a per-(key, hour) count table.
+    A key holding a large share of the rows is thus spread over as many tasks
+    as it has active hours.
     """
     key_cols = []
     for i, k in enumerate(keys):
         key_cols += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__k{i}"), F.col(k).isNull().alias(f"__kn{i}")]
     slice_keys = [c for i in range(len(keys)) for c in (f"__k{i}", f"__kn{i}")]
-    # NULL time sorts newest, so it gets the greatest slice number.
-    day = F.coalesce(F.unix_date(F.to_date(F.col(ts))), F.lit(2**31 - 1)).alias("__slice")
-    sliced = df.select("*", *key_cols, day)
+    # Wall-clock hour number (no time-zone shift); NULL time sorts newest, so
+    # it gets the greatest slice number.
+    hour = F.unix_date(F.to_date(F.col(ts))).cast("bigint") * 24 + F.hour(F.col(ts))
+    slice_no = F.coalesce(hour, F.lit(2**62)).alias("__slice")
+    sliced = df.select("*", *key_cols, slice_no)
 
     per_slice = Window.partitionBy(*slice_keys, "__slice").orderBy(*recency_order(ts, tiebreak))
     numbered = sliced.withColumn("__in_slice", F.row_number().over(per_slice))
