@@ -70,9 +70,10 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Per location the distinct (id, updated_at) versions are ordered by time,
     then id; each is valid until the next one starts.  The ordering runs per
-    (location, day) so a location edited on many days is spread over many
-    tasks; the last version of each day takes its end from the first version
-    of the location's next active day, found on a per-day summary.
+    (location, hour of updated_at) so a location edited over many hours is
+    spread over many tasks; the last version of each hour takes its end from
+    the first version of the location's next active hour, found on a
+    per-hour summary.
     """
     versions = (
         active_rows(read_rules(spark, source_dir))
@@ -88,18 +89,18 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
             "updated_at",
             F.coalesce("location", F.lit("")).alias("__loc"),
             F.col("location").isNull().alias("__loc_null"),
-            F.to_date("updated_at").alias("__day"),
+            (F.unix_date(F.to_date("updated_at")).cast("bigint") * 24 + F.hour("updated_at")).alias("__slice"),
     )
-    keys = ["__loc", "__loc_null", "__day"]
-    in_day = Window.partitionBy(*keys).orderBy("updated_at", "id")
-    with_next = rows.withColumn("__next", F.lead("updated_at").over(in_day))
+    keys = ["__loc", "__loc_null", "__slice"]
+    in_slice = Window.partitionBy(*keys).orderBy("updated_at", "id")
+    with_next = rows.withColumn("__next", F.lead("updated_at").over(in_slice))
 
-    day_starts = rows.groupBy(*keys).agg(F.min("updated_at").alias("__first"))
-    next_day = Window.partitionBy("__loc", "__loc_null").orderBy("__day")
-    following = day_starts.select(*keys, F.lead("__first").over(next_day).alias("__next_day_first"))
+    slice_starts = rows.groupBy(*keys).agg(F.min("updated_at").alias("__first"))
+    next_slice = Window.partitionBy("__loc", "__loc_null").orderBy("__slice")
+    following = slice_starts.select(*keys, F.lead("__first").over(next_slice).alias("__next_slice_first"))
 
     joined = with_next.join(following, keys, "left")
-    valid_to = F.coalesce("__next", "__next_day_first")
+    valid_to = F.coalesce("__next", "__next_slice_first")
     return joined.select(
         "location",
         "id",
