@@ -98,3 +98,19 @@ class Words:
             at = start + k
             window = mix(window * np.uint64(0x9E3779B97F4A7C15) + padded[np.where(at < end, at, len(self.hashes))])
         return window, bounds
+
+
+class ByteHashes:
+    """Hashes of any byte strings inside one array, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        global _power, _inverse
+        _power, _inverse = _grown(_power, len(data) + 1, _BASE), _grown(_inverse, len(data) + 1, pow(_BASE, -1, 1 << 64))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[data] * _power[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return mix((self.sums[starts + length] - self.sums[starts]) * _inverse[starts])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _inverse[starts] + (ends - starts).astype(np.uint64))
