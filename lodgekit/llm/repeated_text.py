@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from lodgekit.llm.corpus import read_table, ship_package
 from lodgekit.llm.wordhash import PART_BYTES, ByteHashes, texts_of
-from lodgekit.session import materialize, run_dir
 
 MATCH_BYTES = 50
 GRAM_BYTES = 24
@@ -111,25 +110,39 @@ def _send(block: int, buckets: int, key: np.ndarray, within: np.ndarray, doc: np
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [(b, order[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if i < j]
+    rows = [(b, r[np.argsort(doc[r], kind="stable")]) for b, r in rows]
     return pa.table(
         {
             "bucket": pa.array([b for b, _ in rows], pa.int32()),
             "block": pa.array([block] * len(rows), pa.int32()),
             "key": pa.array([key[r].tobytes() for _, r in rows], pa.binary()),
-            "within": pa.array([within[r].tobytes() for _, r in rows], pa.binary()),
-            "doc": pa.array([doc[r].tobytes() for _, r in rows], pa.binary()),
+            # Half a hash will do: keys that meet by chance are only looked at more closely.
+            "within": pa.array([(within[r] >> np.uint64(32)).astype(np.uint32).tobytes() for _, r in rows], pa.binary()),
+            "doc": pa.array([_pack_ascending(doc[r]) for _, r in rows], pa.binary()),
         }
     )
 
 
+def _pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending numbers as the first one and steps of as few bytes as the largest needs."""
+    steps = np.diff(values).view(np.uint64)
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or not len(steps) or int(steps.max()) < 1 << 8 * w)
+    return bytes([width]) + values[:1].tobytes() + steps.astype(f"<u{width}").tobytes()
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, f"<u{packed[0]}", offset=9).astype(np.int64)
+    return np.cumsum(np.concatenate([np.frombuffer(packed[1:9], np.int64), steps]))
+
+
 def _resolve(kind: int):
     """Answer every block with the keys that earlier documents hold, and those that others nearly share."""
 
     def run(sent: pa.Table) -> pa.Table:
         blocks = sent["block"].to_pylist()
-        key, within, doc = (
-            np.frombuffer(b"".join(sent[name].to_pylist()), kind_) for name, kind_ in (("key", np.uint64), ("within", np.uint64), ("doc", np.int64))
-        )
+        key = np.frombuffer(b"".join(sent["key"].to_pylist()), np.uint64)
+        within = np.frombuffer(b"".join(sent["within"].to_pylist()), np.uint32)
+        doc = np.concatenate([_unpack_ascending(d) for d in sent["doc"].to_pylist()])
         source = np.repeat(np.arange(len(blocks)), [len(k) // 8 for k in sent["key"].to_pylist()])
         keys, least, rows = _least(key, doc)
         _, at, phrases = np.unique(within[rows], return_inverse=True, return_counts=True)
@@ -238,9 +251,9 @@ def remove_repeated(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
-    work = run_dir(spark, "repeated-text")
+    # One plan for all steps: the dealt texts and keys are shuffled once and read again.
     sent = texts.groupBy("block").applyInArrow(dictionary, KEYS_SCHEMA)
-    phrases = materialize(sent.groupBy("bucket").applyInArrow(_resolve(1), REPLY_SCHEMA), f"{work}/phrases")
+    phrases = sent.groupBy("bucket").applyInArrow(_resolve(1), REPLY_SCHEMA)
     by_block = texts.groupBy("block")
     sent = by_block.cogroup(phrases.groupBy("block")).applyInArrow(suffixes, KEYS_SCHEMA)
     windows = sent.groupBy("bucket").applyInArrow(_resolve(2), REPLY_SCHEMA)
