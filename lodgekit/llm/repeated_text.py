@@ -7,8 +7,8 @@ equal phrases wherever it stands.
 
 1. The dictionary: phrases are gathered by their trigger.  A phrase that an
    earlier document holds is removed whole, without looking inside.
-2. Phrases that differ but share a trigger may still share windows at their
-   edges.  Only for these are the suffixes put in order, to the depth of
+2. Phrases that differ but share a trigger and the text on one side of it may
+   still share windows.  Only for these are the suffixes put in order, to the depth of
    ``MATCH_BYTES``: equal beginnings meet, and the earliest document keeps them.
 
 Documents are dealt into blocks by number.  A block sends each key once, with its
@@ -31,6 +31,7 @@ from lodgekit.llm.wordhash import PART_BYTES, ByteHashes, texts_of
 
 MATCH_BYTES = 50
 GRAM_BYTES = 24
+SIDE_BYTES = (MATCH_BYTES - GRAM_BYTES) // 2
 #: Text of one block; the number of blocks grows with the table.
 BLOCK_BYTES = 12 << 20
 
@@ -51,7 +52,7 @@ class _Part:
         self.doc = doc
         if not len(doc):
             self.first = self.last = np.zeros(0, np.int64)
-            self.phrase = self.trigger = np.zeros(0, np.uint64)
+            self.phrase = self.trigger = self.left = self.right = np.zeros(0, np.uint64)
             return
         grams = self.hashes.of(np.arange(len(data) - GRAM_BYTES + 1), GRAM_BYTES)
         # The leftmost least gram of each window: hash above, position below.
@@ -67,8 +68,16 @@ class _Part:
         #: Phrase ``i`` holds windows ``first[i]`` to ``last[i]``.
         self.first = np.flatnonzero(new)
         self.last = np.append(self.first[1:], len(doc)) - 1
-        self.trigger = grams[at[self.first]]
+        at = at[self.first]
+        self.trigger = grams[at]
         self.phrase = self.hashes.between(self.starts[self.first], self.starts[self.last] + MATCH_BYTES)
+        # A shared window reaches SIDE_BYTES beyond the trigger on one side at least.
+        begin, end = offsets[:-1][doc[self.first]], offsets[1:][doc[self.first]]
+        self.left, self.right = self.phrase.copy(), self.phrase.copy()
+        has = at - SIDE_BYTES >= begin
+        self.left[has] = self.hashes.of(at[has] - SIDE_BYTES, GRAM_BYTES + SIDE_BYTES)
+        has = at + GRAM_BYTES + SIDE_BYTES <= end
+        self.right[has] = self.hashes.of(at[has], GRAM_BYTES + SIDE_BYTES)
 
     def windows(self, phrases: np.ndarray) -> np.ndarray:
         """Numbers of the windows in the given phrases."""
@@ -100,13 +109,13 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing:
     return np.where(keys[at] == wanted, values[at], missing)
 
 
-KEYS_SCHEMA = "bucket int, block int, key binary, within binary, doc binary"
+KEYS_SCHEMA = "bucket int, block int, key binary, left binary, right binary, doc binary"
 REPLY_SCHEMA = "block int, kind int, key binary, doc binary, open binary"
 
 
-def _send(block: int, buckets: int, key: np.ndarray, within: np.ndarray, doc: np.ndarray) -> pa.Table:
-    """One row for each bucket; everything that shares ``within`` goes to one bucket."""
-    bucket = (within >> np.uint64(33)) % np.uint64(buckets)
+def _send(block: int, buckets: int, key: np.ndarray, doc: np.ndarray, near: tuple[np.ndarray, ...] = ()) -> pa.Table:
+    """One row for each bucket; ``near`` holds the trigger that decides a phrase's bucket, and its two sides."""
+    bucket = ((near[0] if near else key) >> np.uint64(33)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [(b, order[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if i < j]
@@ -116,8 +125,13 @@ def _send(block: int, buckets: int, key: np.ndarray, within: np.ndarray, doc: np
             "bucket": pa.array([b for b, _ in rows], pa.int32()),
             "block": pa.array([block] * len(rows), pa.int32()),
             "key": pa.array([key[r].tobytes() for _, r in rows], pa.binary()),
-            # Half a hash will do: keys that meet by chance are only looked at more closely.
-            "within": pa.array([(within[r] >> np.uint64(32)).astype(np.uint32).tobytes() for _, r in rows], pa.binary()),
+            # Half a hash will do for the sides: phrases that meet by chance are only looked at more closely.
+            **{
+                name: pa.array([(side[r] >> np.uint64(32)).astype(np.uint32).tobytes() for _, r in rows], pa.binary())
+                if near
+                else pa.nulls(len(rows), pa.binary())
+                for name, side in zip(("left", "right"), near[1:] or (key, key), strict=True)
+            },
             "doc": pa.array([_pack_ascending(doc[r]) for _, r in rows], pa.binary()),
         }
     )
@@ -141,13 +155,16 @@ def _resolve(kind: int):
     def run(sent: pa.Table) -> pa.Table:
         blocks = sent["block"].to_pylist()
         key = np.frombuffer(b"".join(sent["key"].to_pylist()), np.uint64)
-        within = np.frombuffer(b"".join(sent["within"].to_pylist()), np.uint32)
         doc = np.concatenate([_unpack_ascending(d) for d in sent["doc"].to_pylist()])
         source = np.repeat(np.arange(len(blocks)), [len(k) // 8 for k in sent["key"].to_pylist()])
         keys, least, rows = _least(key, doc)
-        _, at, phrases = np.unique(within[rows], return_inverse=True, return_counts=True)
+        is_open = np.zeros(len(keys), bool)
+        for side in ("left", "right") if kind == 1 else ():
+            hashes = np.frombuffer(b"".join(sent[side].to_pylist()), np.uint32)[rows]
+            _, at, phrases = np.unique(hashes, return_inverse=True, return_counts=True)
+            is_open |= (phrases > 1)[at]
         here = np.searchsorted(keys, key)
-        is_open = (phrases > 1)[at][here] & (kind == 1)
+        is_open = is_open[here]
         tell = (least[here] < doc) | is_open
         key, doc, is_open, source = key[tell], least[here][tell], is_open[tell], source[tell]
         ends = np.searchsorted(source, np.arange(len(blocks) + 1))
@@ -174,12 +191,12 @@ def _answers(replies: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.n
     return key[order], doc[order], is_open[order]
 
 
-def _phrases(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct phrases of a block, their least documents and triggers."""
-    found = [(p.phrase, p.doc_ids[p.doc[p.first]], p.trigger) for p in _parts(texts)]
-    phrase, doc, trigger = (np.concatenate(c) for c in zip(*found, strict=True))
+def _phrases(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Distinct phrases of a block, their least documents, and their triggers with both sides."""
+    found = [(p.phrase, p.doc_ids[p.doc[p.first]], p.trigger, p.left, p.right) for p in _parts(texts)]
+    phrase, doc, *near = (np.concatenate(c) for c in zip(*found, strict=True))
     phrase, doc, row = _least(phrase, doc)
-    return phrase, doc, trigger[row]
+    return phrase, doc, tuple(n[row] for n in near)
 
 
 def _open_windows(texts: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -237,13 +254,13 @@ def remove_repeated(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     texts = rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
 
     def dictionary(group: pa.Table) -> pa.Table:
-        phrase, doc, trigger = _phrases(group)
-        return _send(group["block"][0].as_py(), blocks, phrase, trigger, doc)
+        phrase, doc, near = _phrases(group)
+        return _send(group["block"][0].as_py(), blocks, phrase, doc, near)
 
     def suffixes(group: pa.Table, replies: pa.Table) -> pa.Table:
         block = (group if len(group) else replies)["block"][0].as_py()
         windows, doc = _open_windows(group, replies)
-        return _send(block, blocks, windows, windows, doc)
+        return _send(block, blocks, windows, doc)
 
     def strip(group: pa.Table, replies: pa.Table) -> pa.Table:
         found = [(d, n, r, s, hashlib.sha256(k).hexdigest(), k if keep_text else None) for d, n, r, s, k in _strip(group, replies)]
