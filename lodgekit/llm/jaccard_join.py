@@ -224,8 +224,16 @@ def _open_lists(verified: DataFrame) -> DataFrame:
     postings = verified.select(F.explode("keys").alias("key"), "doc_id", "pivot", "linked")
     lists = (
         postings.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("members"), F.min("linked").alias("all_linked"))
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.min("linked").alias("all_linked"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+            F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_else"),
+        )
         .where((F.col("members") > 1) & ~F.col("all_linked"))
+        # Near copies share many differences from many pivots; lists of the same members need solving once.
+        .groupBy("members", "who", "who_else")
+        .agg(F.min("key").alias("key"))
         .select("key", "members")
     )
     # A document may meet one pivot on several lists, always with the same difference.
