@@ -9,7 +9,7 @@ binary search in the partner's sorted set when a pair is verified.
 Groups of copies make long merged lists, whose pairs are never enumerated:
 
 * Documents with equal sets are one class from the start.
-* Each merged list is verified against one pivot, its least document.  If two
+* Each merged list of more than a few members is verified against one pivot, its least document.  If two
   members x and y are similar but the shingles in which x and y differ from the
   pivot are disjoint, both are similar to the pivot, which already links them.
   Only members that share such a difference can be linked in another way, so what
@@ -42,6 +42,8 @@ SIMILARITY = 90
 #: A list that this share of the documents is on counts as long whatever its rank.  At most
 #: (mean set size / share) shingles can reach it, which bounds the broadcast table of them.
 LONG_SHARE = 0.01
+#: Merged lists up to this length give all their pairs of fitting sizes; longer ones are compared with a pivot.
+SHORT_MEMBERS = 12
 #: Members of a list of shared differences that one task compares.
 TASK_MEMBERS = 1000
 
@@ -155,13 +157,16 @@ def _verify(pairs: DataFrame, similarity: int, long_lists) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, pivot, mine, its in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for doc_id, pivot, mine, its, direct in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
                 a, b = np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64)
                 # The long lists are probed here: a binary search of one sorted set in the other.
                 shared = b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
                 own = _shortest_first(a[~shared], long_lists.value)
                 lacking = b[~np.isin(b, a, assume_unique=True)]
                 linked = bool(_links(len(a), len(b), len(own) + len(lacking), similarity))
+                if direct:
+                    out.append((doc_id, pivot, len(a), linked, b"", []))
+                    continue
                 keys = _next_keys(own, lacking, pivot, len(a), similarity)
                 out.append((doc_id, pivot, len(a), linked, np.concatenate([own, lacking]).tobytes(), keys))
             yield _list_rows(out)
@@ -261,20 +266,34 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         .groupBy(same_set)
         .agg(F.min("doc_id").alias("first_doc"), F.first("merged").alias("merged"))
     )
-    postings = classes.select(F.explode("merged").alias("key"), F.col("first_doc").alias("doc_id"))
+    postings = classes.select(F.explode("merged").alias("key"), F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"))
     lists = (
         postings.groupBy("key")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        .where(F.col("pivot") < F.col("last"))
-        .select("key", "pivot")
+        .agg(
+            F.min("doc_id").alias("pivot"),
+            F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+            F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_else"),
+        )
+        .where(F.col("members") > 1)
+        .groupBy("members", "who", "who_else", "pivot")
+        .agg(F.min("key").alias("key"))
+        .select("key", "members", "pivot")
     )
-    pairs = postings.join(lists, "key").where(F.col("doc_id") > F.col("pivot")).select("doc_id", "pivot").distinct()
-    pairs = materialize(pairs, f"{work}/pairs")
+    merged = materialize(postings.join(lists, "key"), f"{work}/merged")
+    short = merged.where(F.col("members") <= SHORT_MEMBERS)
+    partner = short.select("key", F.col("doc_id").alias("pivot"), F.col("n").alias("m"))
+    sizes_allow = (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")) & (F.col("doc_id") > F.col("pivot"))
+    direct = short.drop("pivot").join(partner, "key").where(sizes_allow).select("doc_id", "pivot", F.lit(True).alias("direct"))
+    by_pivot = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
+    pairs = direct.unionAll(by_pivot.select("doc_id", "pivot", F.lit(False))).groupBy("doc_id", "pivot")
+    pairs = materialize(pairs.agg(F.min("direct").alias("direct")), f"{work}/pairs")
     members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
     sets = materialize(_stored_sets(rows.join(members, "doc_id", "left_semi"), words), f"{work}/sets")
     its = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("its"))
-    with_sets = pairs.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its")
-    verified = materialize(_verify(with_sets, similarity, long_lists), f"{work}/verified")
+    with_sets = pairs.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its", "direct")
+    # Pairs of short lists are all there; only members of the others can be linked past their pivot.
+    verified = materialize(_verify(with_sets, similarity, long_lists).where("linked or size(keys) > 0"), f"{work}/verified")
     links, level = [], 0
     while True:
         links.append(verified.where("linked").select("doc_id", "pivot"))
