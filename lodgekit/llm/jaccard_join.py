@@ -41,7 +41,7 @@ SHINGLE_WORDS = 3
 SIMILARITY = 90
 #: A list that this share of the documents is on counts as long whatever its rank.  At most
 #: (mean set size / share) shingles can reach it, which bounds the broadcast table of them.
-LONG_SHARE = 0.01
+LONG_SHARE = 0.001
 #: Merged lists up to this length give all their pairs of fitting sizes; longer ones are compared with a pivot.
 SHORT_MEMBERS = 12
 #: Members of a list of shared differences that one task compares.
@@ -224,7 +224,7 @@ def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
     return lists.groupBy("key").applyInArrow(solve, "doc_id long, pivot long")
 
 
-def _open_lists(verified: DataFrame) -> DataFrame:
+def _open_lists(verified: DataFrame, level: int) -> DataFrame:
     """The lists of shared differences that can still link somebody, one row for each member."""
     postings = verified.select(F.explode("keys").alias("key"), "doc_id", "pivot", "linked")
     lists = (
@@ -241,8 +241,10 @@ def _open_lists(verified: DataFrame) -> DataFrame:
         .agg(F.min("key").alias("key"))
         .select("key", "members")
     )
-    # A document may meet one pivot on several lists, always with the same difference.
-    rows = verified.select("doc_id", "pivot", "n", "difference").dropDuplicates(["doc_id", "pivot"])
+    rows = verified.select("doc_id", "pivot", "n", "difference")
+    if level:
+        # Here a document may have met one pivot on several lists, always with the same difference.
+        rows = rows.dropDuplicates(["doc_id", "pivot"])
     return postings.join(lists, "key").join(rows, ["doc_id", "pivot"]).select("key", "members", "doc_id", "n", "difference")
 
 
@@ -297,7 +299,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     links, level = [], 0
     while True:
         links.append(verified.where("linked").select("doc_id", "pivot"))
-        lists = materialize(_open_lists(verified), f"{work}/lists-{level}")
+        lists = materialize(_open_lists(verified, level), f"{work}/lists-{level}")
         short = lists.where(F.col("members") <= TASK_MEMBERS)
         links.append(materialize(_solve_lists(short, similarity), f"{work}/links-{level}"))
         long = lists.where(F.col("members") > TASK_MEMBERS)
