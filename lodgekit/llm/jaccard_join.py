@@ -224,9 +224,16 @@ def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
     return lists.groupBy("key").applyInArrow(solve, "doc_id long, pivot long")
 
 
-def _open_lists(verified: DataFrame, level: int) -> DataFrame:
+def _pairs_within(lists: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of fitting sizes on lists of at most ``SHORT_MEMBERS``."""
+    partner = lists.select("key", F.col("doc_id").alias("pivot"), F.col("n").alias("m"))
+    fitting = (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")) & (F.col("doc_id") > F.col("pivot"))
+    return lists.select("key", "doc_id", "n").join(partner, "key").where(fitting).select("doc_id", "pivot")
+
+
+def _open_lists(verified: DataFrame) -> DataFrame:
     """The lists of shared differences that can still link somebody, one row for each member."""
-    postings = verified.select(F.explode("keys").alias("key"), "doc_id", "pivot", "linked")
+    postings = verified.select(F.explode("keys").alias("key"), "doc_id", "pivot", "n", "linked")
     lists = (
         postings.groupBy("key")
         .agg(
@@ -241,11 +248,7 @@ def _open_lists(verified: DataFrame, level: int) -> DataFrame:
         .agg(F.min("key").alias("key"))
         .select("key", "members")
     )
-    rows = verified.select("doc_id", "pivot", "n", "difference")
-    if level:
-        # Here a document may have met one pivot on several lists, always with the same difference.
-        rows = rows.dropDuplicates(["doc_id", "pivot"])
-    return postings.join(lists, "key").join(rows, ["doc_id", "pivot"]).select("key", "members", "doc_id", "n", "difference")
+    return postings.join(lists, "key").select("key", "members", "doc_id", "pivot", "n")
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -284,25 +287,33 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     )
     merged = materialize(postings.join(lists, "key"), f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
-    partner = short.select("key", F.col("doc_id").alias("pivot"), F.col("n").alias("m"))
-    sizes_allow = (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")) & (F.col("doc_id") > F.col("pivot"))
-    direct = short.drop("pivot").join(partner, "key").where(sizes_allow).select("doc_id", "pivot", F.lit(True).alias("direct"))
+    direct = _pairs_within(short, similarity).withColumn("direct", F.lit(True))
     by_pivot = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
     pairs = direct.unionAll(by_pivot.select("doc_id", "pivot", F.lit(False))).groupBy("doc_id", "pivot")
     pairs = materialize(pairs.agg(F.min("direct").alias("direct")), f"{work}/pairs")
     members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
     sets = materialize(_stored_sets(rows.join(members, "doc_id", "left_semi"), words), f"{work}/sets")
     its = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("its"))
-    with_sets = pairs.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its", "direct")
+
+    def compare(some: DataFrame) -> DataFrame:
+        both = some.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its", "direct")
+        return _verify(both, similarity, long_lists)
+
     # Pairs of short lists are all there; only members of the others can be linked past their pivot.
-    verified = materialize(_verify(with_sets, similarity, long_lists).where("linked or size(keys) > 0"), f"{work}/verified")
+    verified = materialize(compare(pairs).where("linked or size(keys) > 0"), f"{work}/verified")
     links, level = [], 0
     while True:
         links.append(verified.where("linked").select("doc_id", "pivot"))
-        lists = materialize(_open_lists(verified, level), f"{work}/lists-{level}")
-        short = lists.where(F.col("members") <= TASK_MEMBERS)
-        links.append(materialize(_solve_lists(short, similarity), f"{work}/links-{level}"))
-        long = lists.where(F.col("members") > TASK_MEMBERS)
+        lists = materialize(_open_lists(verified), f"{work}/lists-{level}")
+        few = _pairs_within(lists.where(F.col("members") <= SHORT_MEMBERS), similarity).distinct()
+        found = compare(few.withColumn("direct", F.lit(True))).where("linked").select("doc_id", "pivot")
+        links.append(materialize(found, f"{work}/few-{level}"))
+        # A document may have met one pivot on several lists, always with the same difference.
+        differences = verified.select("doc_id", "pivot", "difference").dropDuplicates(["doc_id", "pivot"])
+        many = lists.where(F.col("members") > SHORT_MEMBERS).join(differences, ["doc_id", "pivot"]).drop("pivot")
+        some = many.where(F.col("members") <= TASK_MEMBERS)
+        links.append(materialize(_solve_lists(some, similarity), f"{work}/links-{level}"))
+        long = many.where(F.col("members") > TASK_MEMBERS)
         if long.isEmpty():
             break
         level += 1
