@@ -20,6 +20,8 @@ one round, not a replay of the loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,8 +33,6 @@ def connected_components(
     node: str,
     key: str,
     label: str,
-    *,
-    max_rounds: int = 1_000,
 ) -> DataFrame:
     """Return ``(node, component, component_size)`` for every node of ``incidence``.
 
@@ -48,7 +48,7 @@ def connected_components(
     edges = materialize(incidence.select(F.col(node).alias("__node"), F.col(key).alias("__key")).distinct(), f"{work}/edges")
     parent = labels.select("__node", F.col("__node").alias("__parent"))
 
-    for round_no in range(max_rounds):
+    for round_no in count():
         # A node belongs to its own keys, so what its keys offer is never above
         # its parent; the old parent rides along to detect changes.
         linked = edges.join(parent, "__node")
@@ -71,8 +71,6 @@ def connected_components(
         parent = updated.select("__node", "__parent")
         if changes.get["changed"] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
     members = parent.join(labels, "__node")
     per_root = members.groupBy("__parent").agg(

@@ -23,6 +23,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,7 +73,10 @@ def latest_commit(spark: SparkSession, target: str) -> dict | None:
         return None
     try:
         log = spark.read.text(f"{target}/_log")
-    except Exception:
+    except AnalysisException as error:
+        # Any other failure must not pass for an unpublished target.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = log.select(F.max(F.col("version").cast("string")).alias("v"), F.max_by("value", F.col("version").cast("string")).alias("r")).first()
     if newest is None or newest["r"] is None:
