@@ -131,10 +131,10 @@ def with_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with the columns they had."""
-    # A random condition that always holds keeps the optimizer from moving the filter below the
-    # projection, where it would work out the word list anew for every use.
-    once = F.when(F.rand() >= 0, F.col("kept"))
-    return with_quality(docs, rules).where(once).select(docs.columns)
+    # A filter right above the projection would be pushed into it, working out the word list anew
+    # for every use.  Nothing is pushed through a generator, so each text is judged once.
+    judged = with_quality(docs, rules).select(*docs.columns, F.explode(F.array("kept")).alias("passes_quality_rules"))
+    return judged.where("passes_quality_rules").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
