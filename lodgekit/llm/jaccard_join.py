@@ -9,8 +9,11 @@ binary search in the partner's sorted set when a pair is verified.
 Groups of copies make long merged lists, whose pairs are never enumerated:
 
 * Documents with equal sets are one class from the start.
-* Each merged list of more than a few members is verified against one pivot, its least document.  If two
-  members x and y are similar but the shingles in which x and y differ from the
+* Documents that only share a passage are told apart by bitmaps of a bit or two for each shingle.  The
+  bits in which two bitmaps differ are at most the shingles in which the sets differ, so a pair
+  that is too far apart there is never similar, and its sets are never sent anywhere.
+* Where many members of a list may be linked, they are verified against one pivot, the least document.
+  If two members x and y are similar but the shingles in which x and y differ from the
   pivot are disjoint, both are similar to the pivot, which already links them.
   Only members that share such a difference can be linked in another way, so what
   remains are the much shorter lists of shared differences.  Comparing two members
@@ -42,9 +45,9 @@ SIMILARITY = 90
 #: A list that this share of the documents is on counts as long whatever its rank.  At most
 #: (mean set size / share) shingles can reach it, which bounds the broadcast table of them.
 LONG_SHARE = 0.001
-#: Merged lists up to this length give all their pairs of fitting sizes; longer ones are compared with a pivot.
+#: Up to so many members that may be linked are compared in pairs; more are compared with a pivot.
 SHORT_MEMBERS = 12
-#: Members of a list of shared differences that one task compares.
+#: Members of one list that one task compares.
 TASK_MEMBERS = 1000
 
 
@@ -88,17 +91,30 @@ def _long_lists(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found.toPandas()["shingle"].to_numpy(np.int64)).view(np.uint64)
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """For each slot of the hash space whether an odd number of shingles fall into it."""
+    slots = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def _folded(bitmap: bytes, size: int) -> np.ndarray:
+    """The bitmap that the same shingles have with only ``size`` bytes of slots."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, held in Words.parts(batch.column(1)):
-                sizes, sums, folds, merged = [], [], [], []
+                sizes, sums, folds, merged, bitmaps = [], [], [], [], []
                 for shingles in _sets(held, words):
                     n = len(shingles)
                     least_shared = -(-similarity * n // 100)
                     sizes.append(n)
                     sums.append(int(shingles.sum()))
                     folds.append(int(np.bitwise_xor.reduce(mix(shingles))))
+                    bitmaps.append(_bitmap(shingles))
                     merged.append(_shortest_first(shingles, long_lists.value)[: n - least_shared + 1].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -107,11 +123,12 @@ def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataF
                         pa.array(np.array(sums, np.uint64).view(np.int64)),
                         pa.array(np.array(folds, np.uint64).view(np.int64)),
                         pa.array(merged, pa.list_(pa.int64())),
+                        pa.array(bitmaps, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "sum", "fold", "merged"],
+                    ["doc_id", "n_shingles", "sum", "fold", "merged", "bitmap"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>, bitmap binary")
 
 
 def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -190,6 +207,71 @@ def _verify_differences(members: DataFrame, similarity: int) -> DataFrame:
     return members.mapInArrow(run, VERIFIED_SCHEMA)
 
 
+def _components(near: np.ndarray) -> Iterator[np.ndarray]:
+    """Members that reach each other through ``near``, for each such group of two or more; the least comes first."""
+    left = near.any(axis=1)
+    for start in range(len(near)):
+        if left[start]:
+            reached = frontier = np.arange(len(near)) == start
+            while frontier.any():
+                frontier = near[frontier].any(axis=0) & ~reached
+                reached = reached | frontier
+            left &= ~reached
+            if reached.sum() > 1:
+                yield np.flatnonzero(reached)
+
+
+def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
+    """The ``(doc_id, pivot)`` whose bitmaps leave a link possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, mine, its in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
+                size = min(len(mine), len(its))
+                apart = np.bitwise_count(_folded(mine, size) ^ _folded(its, size)).sum(dtype=np.int64)
+                keep.append(bool(_links(n, m, apart, similarity)))
+            yield batch.select(["doc_id", "pivot"]).filter(pa.array(keep, pa.bool_()))
+
+    its = bitmaps.select(F.col("doc_id").alias("pivot"), F.col("n").alias("m"), F.col("bitmap").alias("its"))
+    both = pairs.join(bitmaps, "doc_id").join(its, "pivot").select("doc_id", "pivot", "n", "m", "bitmap", "its")
+    return both.mapInArrow(run, "doc_id long, pivot long")
+
+
+def _possible_on_lists(lists: DataFrame, similarity: int) -> DataFrame:
+    """``(doc_id, pivot, direct)`` to verify for lists of up to ``TASK_MEMBERS``, by the members' bitmaps.
+
+    Members that may be linked through others of the list form a group; those of a
+    small one give all their possible pairs, those of a large one meet its least document.
+    """
+
+    def solve(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
+        doc_id, n, bitmaps = group["doc_id"].to_numpy(), group["n"].to_numpy(), group["bitmap"].to_pylist()
+        sizes = np.array([len(b) for b in bitmaps])
+        near = np.zeros((len(n), len(n)), bool)
+        for size in np.unique(sizes):
+            mine = sizes == size
+            fitting = np.flatnonzero((sizes >= size) & (similarity * n <= 100 * n[mine].max()))
+            table = np.stack([_folded(bitmaps[i], size) for i in fitting])
+            for row in np.flatnonzero(mine[fitting]):
+                apart = np.bitwise_count(table ^ table[row]).sum(axis=1, dtype=np.int64)
+                near[fitting[row], fitting] = _links(n[fitting[row]], n[fitting], apart, similarity)
+        near |= near.T
+        np.fill_diagonal(near, False)
+        docs, pivots, direct = [], [], []
+        for members in _components(near):
+            if few := len(members) <= SHORT_MEMBERS:
+                first, second = np.nonzero(np.triu(near[np.ix_(members, members)]))
+                first, second = members[first], members[second]
+            else:
+                first, second = np.full(len(members) - 1, members[0]), members[1:]
+            docs.extend(doc_id[second].tolist()), pivots.extend(doc_id[first].tolist()), direct.extend([few] * len(first))
+        return pa.table({"doc_id": pa.array(docs, pa.int64()), "pivot": pa.array(pivots, pa.int64()), "direct": pa.array(direct, pa.bool_())})
+
+    return lists.select("key", "doc_id", "n", "bitmap").groupBy("key").applyInArrow(solve, "doc_id long, pivot long, direct boolean")
+
+
 def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
     """Links that join the similar members of each short list, one per member at most."""
 
@@ -209,16 +291,10 @@ def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
             common += block @ block.T
         apart = size[:, None] + size[None, :] - 2 * common.astype(np.int64)
         near = _links(n[:, None], n[None, :], apart, similarity)
-        left, ends = np.ones(len(sets), bool), ([], [])
-        for start in range(len(sets)):
-            if left[start]:
-                reached = frontier = np.arange(len(sets)) == start
-                while frontier.any():
-                    frontier = near[frontier].any(axis=0) & ~reached
-                    reached = reached | frontier
-                left &= ~reached
-                others = doc_id[reached & (np.arange(len(sets)) != start)].tolist()
-                ends[0].extend(others), ends[1].extend([int(doc_id[start])] * len(others))
+        ends: tuple[list, list] = ([], [])
+        for members in _components(near):
+            first, *others = doc_id[members].tolist()
+            ends[0].extend(others), ends[1].extend([first] * len(others))
         return pa.table({"doc_id": pa.array(ends[0], pa.int64()), "pivot": pa.array(ends[1], pa.int64())})
 
     return lists.groupBy("key").applyInArrow(solve, "doc_id long, pivot long")
@@ -269,8 +345,9 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     classes = (
         described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy(same_set)
-        .agg(F.min("doc_id").alias("first_doc"), F.first("merged").alias("merged"))
+        .agg(F.min("doc_id").alias("first_doc"), F.first("merged").alias("merged"), F.first("bitmap").alias("bitmap"))
     )
+    bitmaps = classes.select(F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"), "bitmap")
     postings = classes.select(F.explode("merged").alias("key"), F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"))
     lists = (
         postings.groupBy("key")
@@ -287,9 +364,16 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     )
     merged = materialize(postings.join(lists, "key"), f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
-    direct = _pairs_within(short, similarity).withColumn("direct", F.lit(True))
-    by_pivot = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
-    pairs = direct.unionAll(by_pivot.select("doc_id", "pivot", F.lit(False))).groupBy("doc_id", "pivot")
+    direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
+    some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
+    on_lists = _possible_on_lists(some.join(bitmaps.drop("n"), "doc_id"), similarity)
+    by_pivot = merged.where((F.col("members") > TASK_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
+    pairs = (
+        direct.withColumn("direct", F.lit(True))
+        .unionAll(on_lists)
+        .unionAll(by_pivot.select("doc_id", "pivot", F.lit(False)))
+        .groupBy("doc_id", "pivot")
+    )
     pairs = materialize(pairs.agg(F.min("direct").alias("direct")), f"{work}/pairs")
     members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
     sets = materialize(_stored_sets(rows.join(members, "doc_id", "left_semi"), words), f"{work}/sets")
