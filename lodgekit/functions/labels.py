@@ -56,13 +56,98 @@ def _clean(text: str) -> str:
     return text
 
 
+# Python converts no longer digit strings to integers unless told to.
+_INTEGER_DIGITS = 4_000
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+class _LongInteger:
+    """An integer kept as its digits; labels only ever print it."""
+
+    def __init__(self, digits: str):
+        self.digits = digits
+
+    def __str__(self) -> str:
+        return self.digits
+
+
+def _integer(digits: str):
+    return int(digits) if len(digits) <= _INTEGER_DIGITS else _LongInteger(digits)
+
+
+def _read_key(read_scalar, text: str, at: int) -> tuple[str, int]:
+    if text[at : at + 1] != '"':
+        raise json.JSONDecodeError("Expecting a member name", text, at)
+    key, at = read_scalar(text, at)
+    at = _JSON_SPACE.match(text, at).end()
+    if text[at : at + 1] != ":":
+        raise json.JSONDecodeError("Expecting ':'", text, at)
+    return key, at + 1
+
+
+def read_nested(text: str):
+    """The one JSON value in ``text``, read with a stack of its own, so that no depth is too great."""
+    space, read_scalar = _JSON_SPACE.match, json.JSONDecoder(parse_int=_integer).raw_decode
+    holders: list[list | dict] = []
+    keys: list[str | None] = []
+    at = 0
+    while True:
+        at = space(text, at).end()
+        start = text[at : at + 1]
+        if start == "[" or start == "{":
+            value: object = [] if start == "[" else {}
+            at = space(text, at + 1).end()
+            if text[at : at + 1] != ("]" if start == "[" else "}"):
+                key = None
+                if start == "{":
+                    key, at = _read_key(read_scalar, text, at)
+                holders.append(value)
+                keys.append(key)
+                continue
+            at += 1
+        else:
+            value, at = read_scalar(text, at)
+        # The value is complete, and so is every holder that closes right after it.
+        while holders:
+            holder = holders[-1]
+            if isinstance(holder, list):
+                holder.append(value)
+            else:
+                holder[keys[-1]] = value
+            at = space(text, at).end()
+            after = text[at : at + 1]
+            at += 1
+            if after == ",":
+                if isinstance(holder, dict):
+                    keys[-1], at = _read_key(read_scalar, text, space(text, at).end())
+                break
+            if after != ("]" if isinstance(holder, list) else "}"):
+                raise json.JSONDecodeError("Expecting ',' or the end", text, at - 1)
+            value = holders.pop()
+            keys.pop()
+        else:
+            if space(text, at).end() != len(text):
+                raise json.JSONDecodeError("Extra data", text, at)
+            return value
+
+
 def decode(text) -> tuple[bool, object]:
-    """``(True, value)`` when ``text`` is exactly one JSON value, else ``(False, None)``."""
+    """``(True, value)`` when ``text`` is exactly one JSON value, else ``(False, None)``.
+
+    The built-in reader gives up on very deep nesting and very long integers;
+    such documents are read again without those limits.
+    """
     if text is None:
         return False, None
     try:
         return True, json.loads(text)
+    except json.JSONDecodeError:
+        return False, None
     except (ValueError, RecursionError):
+        pass
+    try:
+        return True, read_nested(text)
+    except json.JSONDecodeError:
         return False, None
 
 

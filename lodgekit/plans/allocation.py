@@ -25,9 +25,9 @@ from lodgekit.functions import labels as L
 from lodgekit.operators.dedup import cascade_latest, latest_per_key, newest_key, rank_by_recency_split
 from lodgekit.operators.filters import exclude_values, keep_equal
 from lodgekit.operators.reshape import fan_out
-from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, RULE_COLUMNS
+from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, ALLOCATION_REPORT_HEADERS, RULE_COLUMNS
 from lodgekit.session import job_dir
-from lodgekit.sinks.snapshot import publish_snapshot, read_published
+from lodgekit.sinks.snapshot import export_delimited, publish_snapshot, read_published
 from lodgekit.sources.tables import read_deny, read_rules
 
 LIVE_STATUS = "ACTIVE"
@@ -176,3 +176,10 @@ def allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = allocation_report_rows(read_rules(spark, source_dir), read_deny(spark, source_dir))
     published = publish_snapshot(rows, job_dir(spark, "allocation_report"))
     return read_published(spark, published)
+
+
+def allocation_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the allocation report as header-first CSV, replacing the previous export; return it read back."""
+    rows = allocation_report_rows(read_rules(spark, source_dir), read_deny(spark, source_dir))
+    published = export_delimited(rows, job_dir(spark, "allocation_report_export"), ALLOCATION_REPORT_HEADERS)
+    return read_published(spark, published).toDF(*ALLOCATION_REPORT_COLUMNS)

@@ -131,17 +131,31 @@ def run_incremental(
     bounds: list[datetime],
     deny: DataFrame | None = None,
 ) -> Progress:
-    """Fold every bound in order; safe to call again after a stop."""
+    """Fold every bound in order; safe to call again after a stop.
+
+    A run stopped between committing its state and its report left an older
+    report behind; that one is republished first.
+    """
     done = progress(spark, state_dir)
+    if deny is not None and done.record is not None:
+        report = latest_commit(spark, f"{state_dir}/{REPORT}")
+        version = done.record["version"]
+        if report is None or report["version"] < version:
+            publish_snapshot(report_from_state(read_record(spark, done.record), deny), f"{state_dir}/{REPORT}", version=version)
     for upper in bounds:
         done = fold_batch(spark, rules, state_dir, upper, deny, done)
     return done
 
 
-def latest_per_location_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
-    """Upsert the rule table in load-time batches into a newest-per-location table; return it."""
+def latest_per_location_merge(
+    spark: SparkSession, source_dir: str, batches: int = 4, state_dir: str | None = None
+) -> DataFrame:
+    """Upsert the rule table in load-time batches into a newest-per-location table; return it.
+
+    Given the ``state_dir`` of an earlier run, the job resumes where that one stopped.
+    """
     rules = read_rules(spark, source_dir)
-    state_dir = run_dir(spark, "latest_per_location_merge")
+    state_dir = state_dir or run_dir(spark, "latest_per_location_merge")
     run_incremental(spark, rules, state_dir, load_bounds(rules, batches))
     record = latest_commit(spark, f"{state_dir}/{STATE}")
     if record is None:
@@ -149,10 +163,15 @@ def latest_per_location_merge(spark: SparkSession, source_dir: str, batches: int
     return read_record(spark, record).select(RULE_COLUMNS)
 
 
-def allocation_report_incremental(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
-    """Keep the allocation report current by folding in rule loads in batches; return the last publication."""
+def allocation_report_incremental(
+    spark: SparkSession, source_dir: str, batches: int = 4, state_dir: str | None = None
+) -> DataFrame:
+    """Keep the allocation report current by folding in rule loads in batches; return the last publication.
+
+    Given the ``state_dir`` of an earlier run, the job resumes where that one stopped.
+    """
     rules, deny = read_rules(spark, source_dir), read_deny(spark, source_dir)
-    state_dir = run_dir(spark, "allocation_report_incremental")
+    state_dir = state_dir or run_dir(spark, "allocation_report_incremental")
     run_incremental(spark, rules, state_dir, load_bounds(rules, batches), deny)
     record = latest_commit(spark, f"{state_dir}/{REPORT}")
     if record is None:

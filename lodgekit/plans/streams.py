@@ -31,9 +31,9 @@ def _rules_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_rule_stream(spark, path[:-1] + f"[{path[-1]}]")
 
 
-def streaming_latest_rule_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_latest_rule_per_location(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Newest active rule row per location, kept as streaming state over the rule table."""
-    work = run_dir(spark, "streaming_latest_rule_per_location")
+    work = state_dir or run_dir(spark, "streaming_latest_rule_per_location")
     query = start_latest_per_location(_rules_stream(spark, source_dir), f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     current = read_current(spark, f"{work}/table")
@@ -42,9 +42,9 @@ def streaming_latest_rule_per_location(spark: SparkSession, source_dir: str) ->
     return current.select("location", "id", "name", "updated_at", "loaded_at")
 
 
-def streaming_allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_allocation_report(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """The allocation report maintained over the rule table read as a stream."""
-    work = run_dir(spark, "streaming_allocation_report")
+    work = state_dir or run_dir(spark, "streaming_allocation_report")
     deny = read_deny(spark, source_dir)
     query = start_allocation_report(_rules_stream(spark, source_dir), deny, f"{work}/report", f"{work}/checkpoint")
     query.awaitTermination()
@@ -54,9 +54,9 @@ def streaming_allocation_report(spark: SparkSession, source_dir: str) -> DataFra
     return current
 
 
-def streaming_rule_updates_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_rule_updates_daily(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily rule-edit counts over the rule stream, late rows diverted to their own table."""
-    work = run_dir(spark, "streaming_rule_updates_daily")
+    work = state_dir or run_dir(spark, "streaming_rule_updates_daily")
     query = start_daily_updates(_rules_stream(spark, source_dir), f"{work}/state", f"{work}/checkpoint")
     query.awaitTermination()
     return current_counts(spark, f"{work}/state")

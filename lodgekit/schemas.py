@@ -52,6 +52,12 @@ MICROMARKETS = _schema(
     ("city_id", StringType()),
 )
 
+RESIDENCE_CAPTURES = _schema(
+    ("uuid", StringType()),
+    ("published_at", TimestampNTZType()),
+    *[(f.name, f.dataType) for f in RESIDENCES if f.name != "uuid"],
+)
+
 CITIES = _schema(("uuid", StringType()), ("city_name", StringType()))
 
 TABLES = {
@@ -60,6 +66,7 @@ TABLES = {
     "residences": RESIDENCES,
     "micromarkets": MICROMARKETS,
     "cities": CITIES,
+    "residence_captures": RESIDENCE_CAPTURES,
 }
 
 RULE_COLUMNS = [f.name for f in ALLOCATION_RULES]
@@ -82,6 +89,24 @@ ALLOCATION_REPORT_COLUMNS = [
     "coaching",
 ]
 
+# Headers of the delimited allocation report, for the same columns.
+ALLOCATION_REPORT_HEADERS = [
+    "uuid",
+    "name",
+    "scholar%",
+    "wp%",
+    "hydra%",
+    "coaching%",
+    "location_type",
+    "location_name",
+    "booking_type",
+    "S21",
+    "Scholar",
+    "Working Professional",
+    "Hydra",
+    "Coaching",
+]
+
 # Columns of the property roster, in published order.
 PROPERTY_ROSTER_COLUMNS = [
     "residence_name",

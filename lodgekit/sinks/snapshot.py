@@ -2,11 +2,13 @@
 
 A target folder holds immutable versions plus a small commit log::
 
-    target/data/version=<v>/part-*          the rows of one run
-    target/_log/version=<v>/part-*.json     one commit record per finished run
+    target/data/version=<v>/<attempt>/part-*   the rows of one run
+    target/_log/version=<v>/part-*             one commit record per finished run
 
-A run writes its rows under a new version, and only after that write has
-committed does it append the commit record.  Readers take the newest committed
+A run writes its rows to a folder of its own, and only after that write has
+committed does it append the commit record that names the folder.  Rows and
+records are never overwritten: a version published again, as by a replayed
+batch, gets another folder and record, and the later record counts.  Readers take the newest committed
 version, so the previous snapshot stays readable until the new one is
 complete, and a failed run leaves no trace a reader would pick up.  An empty
 result still publishes a version: the target then reads as empty.  The row
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Marker written for NULL in delimited text, so NULL and '' stay distinct.
 NULL_MARKER = "\\N"
@@ -45,12 +47,12 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, target: str, record: dict, mode: str) -> None:
+def _commit(spark: SparkSession, target: str, record: dict) -> None:
     payload = json.dumps(record)
     (
         spark.createDataFrame([(payload,)], "value string")
         .coalesce(1)
-        .write.mode(mode)
+        .write.mode("append")
         .text(f"{target}/_log/version={record['version']}")
     )
 
@@ -67,8 +69,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
-def latest_commit(spark: SparkSession, target: str) -> dict | None:
-    """The newest commit record of ``target``, or None when nothing was published."""
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+    """``(version, attempt, value)`` of every commit record, or None when nothing was published."""
     if not path_exists(spark, f"{target}/_log"):
         return None
     try:
@@ -78,14 +80,31 @@ def latest_commit(spark: SparkSession, target: str) -> dict | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    newest = log.select(F.max(F.col("version").cast("string")).alias("v"), F.max_by("value", F.col("version").cast("string")).alias("r")).first()
-    if newest is None or newest["r"] is None:
+    return log.select(F.col("version").cast("string"), F.get_json_object("value", "$.attempt").alias("attempt"), "value")
+
+
+def latest_commit(spark: SparkSession, target: str, before: str | None = None) -> dict | None:
+    """The newest commit record of ``target`` (of the versions before ``before``), or None without one."""
+    log = _commits(spark, target)
+    if log is None:
         return None
-    return json.loads(newest["r"])
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    newest = log.select(F.max_by("value", F.struct("version", "attempt")).alias("record")).first()["record"]
+    return None if newest is None else json.loads(newest)
+
 
+def version_paths(spark: SparkSession, target: str) -> list[str]:
+    """The folder that counts for each published version, one for each run of the job."""
+    log = _commits(spark, target)
+    if log is None:
+        return []
+    newest = log.groupBy("version").agg(F.max_by("value", "attempt").alias("record"))
+    return [json.loads(row["record"])["path"] for row in newest.toLocalIterator()]
 
-def _write(df: DataFrame, path: str, fmt: str, options: dict | None, mode: str) -> None:
-    writer = df.write.mode(mode).format(fmt)
+
+def _write(df: DataFrame, path: str, fmt: str, options: dict | None) -> None:
+    writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -104,23 +123,24 @@ def publish_snapshot(
     """Replace the contents of ``target`` with ``df`` as a new committed version.
 
     ``version`` names the version explicitly (it must sort after earlier
-    ones); publishing the same version again rewrites it, which makes a
-    replayed streaming batch idempotent.  By default every call gets a new,
+    ones); publishing the same version again replaces it once the new rows are
+    complete, which makes a replayed streaming batch idempotent.  By default every call gets a new,
     time-ordered version.  ``meta`` (JSON text) is stored in the commit record.
     """
     spark = df.sparkSession
-    mode = "overwrite" if version else "errorifexists"
-    version = version or _new_version()
-    path = f"{target}/data/version={version}"
+    attempt = _new_version()
+    version = version or attempt
+    path = f"{target}/data/version={version}/{attempt}"
     rows = None
     if count_rows:
-        observation = Observation(f"published_rows_{version}")
+        observation = Observation(f"published_rows_{attempt}")
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    _write(df, path, fmt, options, mode)
+    _write(df, path, fmt, options)
     if count_rows:
         rows = int(observation.get.get("rows", 0))
     record = {
         "version": version,
+        "attempt": attempt,
         "path": path,
         "rows": rows,
         "format": fmt,
@@ -128,7 +148,7 @@ def publish_snapshot(
         "options": options or {},
         "meta": meta or "{}",
     }
-    _commit(spark, target, record, mode)
+    _commit(spark, target, record)
     return Published(target, version, path, rows, record)
 
 
@@ -150,7 +170,8 @@ def read_record(spark: SparkSession, record: dict, schema: StructType | None = N
     reader = spark.read.schema(schema).format(record.get("format", "parquet"))
     for k, v in record.get("options", {}).items():
         reader = reader.option(k, v)
-    return reader.load(record["path"])
+    rows = reader.load(record["path"])
+    return _unmark(rows) if record.get("format") == "csv" else rows
 
 
 def published_rows(spark: SparkSession, target: str) -> int | None:
@@ -173,12 +194,29 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(
+        *[change(df[f"`{f.name}`"]).alias(f.name) if isinstance(f.dataType, StringType) else df[f"`{f.name}`"] for f in df.schema]
+    )
+
+
+def _mark(df: DataFrame) -> DataFrame:
+    """Put a backslash before text that reads like the marker, or like such text already marked."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unmark(df: DataFrame) -> DataFrame:
+    """The text that :func:`_mark` was given."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, F.length(c))).otherwise(c))
+
+
 def export_delimited(df: DataFrame, target: str, headers: list[str] | None = None) -> Published:
     """Publish ``df`` as header-first comma-separated text under ``headers``.
 
     Each part file carries its own header row; an empty result still leaves a
-    readable export with only the header.
+    readable export with only the header.  Text that reads like the marker of
+    NULL gets a backslash in front, which ``read_published`` takes off again.
     """
     if headers is not None:
         df = df.toDF(*headers)
-    return publish_snapshot(df, target, fmt="csv", options=CSV_OPTIONS)
+    return publish_snapshot(_mark(df), target, fmt="csv", options=CSV_OPTIONS)

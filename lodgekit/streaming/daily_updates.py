@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgekit.operators.prefix import exclusive_running_max
 from lodgekit.plans.allocation import LIVE_STATUS
-from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_record
+from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_record, version_paths
 from lodgekit.streaming.rules import batch_version
 
 LATE_AFTER = "INTERVAL 48 HOURS"
@@ -37,14 +37,7 @@ COUNT_SCHEMA = "day date, row_count bigint, active_rows bigint"
 
 def _previous(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[DataFrame | None, datetime | None]:
     """Counts and carried maximum as committed by the newest batch before ``batch_id``."""
-    record = latest_commit(spark, f"{state_dir}/{COUNTS}")
-    if record is not None and record["version"] >= batch_version(batch_id):
-        # A replay of an already committed batch: start from the version before it.
-        log = spark.read.text(f"{state_dir}/{COUNTS}/_log").where(
-            F.col("version").cast("string") < batch_version(batch_id)
-        )
-        newest = log.select(F.max_by("value", F.col("version").cast("string")).alias("r")).first()
-        record = None if newest is None or newest["r"] is None else json.loads(newest["r"])
+    record = latest_commit(spark, f"{state_dir}/{COUNTS}", before=batch_version(batch_id))
     if record is None:
         return None, None
     carried = json.loads(record.get("meta", "{}")).get("carried_max")
@@ -71,7 +64,7 @@ def fold_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state
         version = batch_version(batch_id)
         publish_snapshot(
             marked.where("late").select("id", "name", "status", "updated_at", "loaded_at", "watermark"),
-            f"{state_dir}/{LATE}/batches/{version}",
+            f"{state_dir}/{LATE}",
             version=version,
             count_rows=False,
         )
@@ -114,6 +107,6 @@ def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every late row diverted so far, across batches."""
-    return spark.read.schema(
-        "id string, name string, status string, updated_at timestamp_ntz, loaded_at timestamp_ntz, watermark timestamp_ntz"
-    ).parquet(f"{state_dir}/{LATE}/batches/*/data/*")
+    schema = "id string, name string, status string, updated_at timestamp_ntz, loaded_at timestamp_ntz, watermark timestamp_ntz"
+    paths = version_paths(spark, f"{state_dir}/{LATE}")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lodgekit.plans import history, incremental
+from lodgekit.plans import history, incremental, streams
 from lodgekit.plans.allocation import newest_per_location
 from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, RULE_COLUMNS
 from lodgekit.sources import extract
@@ -78,6 +78,21 @@ def test_incremental_survives_restart_and_replay(spark, sf01):
     assert_same_rows(rows_of(report), as_counter(bruteforce.allocation_report(sf01)))
 
 
+def test_report_left_behind_by_a_stop_is_republished(spark, sf01):
+    state = tempfile.mkdtemp(prefix="lodgekit-incr-")
+    # Merging without a report leaves what a run stopped between its two commits leaves.
+    incremental.latest_per_location_merge(spark, sf01, state_dir=state)
+    got = incremental.allocation_report_incremental(spark, sf01, state_dir=state)
+    assert_same_rows(rows_of(got), as_counter(bruteforce.allocation_report(sf01)))
+
+
+@pytest.mark.parametrize("name", ["streaming_allocation_report", "streaming_latest_rule_per_location", "streaming_rule_updates_daily"])
+def test_streaming_jobs_resume_in_their_folder(spark, sf01, name):
+    job, state = getattr(streams, name), tempfile.mkdtemp(prefix="lodgekit-stream-")
+    first = rows_of(job(spark, sf01, state_dir=state))
+    assert first and rows_of(job(spark, sf01, state_dir=state)) == first
+
+
 def _landing(spark, source, slices):
     """Copy the rule table into a landing folder as load-ordered files, as loads would arrive."""
     rules = read_rules(spark, source)

@@ -139,3 +139,22 @@ def test_title_case(spark, text, expected):
     got = spark.createDataFrame([(text,)], "c string").select(title_case("c").alias("t")).first()["t"]
     assert got == expected
     assert bruteforce.title_case(text) == expected
+
+
+def test_no_depth_or_integer_length_loses_a_document():
+    deep = "[" * 20_000 + '{"label":"A"}' + "]" * 20_000
+    assert L.extract_labels(deep) == ["A"]
+    assert L.document_shape(deep) == {"well_formed": True, "max_depth": 20_000}
+    assert L.document_shape(deep + "]")["well_formed"] is False
+    digits = "9" * 5_000
+    assert L.extract_labels('[{"label":"A"}, ' + digits + ', {"label":' + digits + "}]") == ["A", digits]
+
+
+@pytest.mark.parametrize("text,labels", [v for v in LABEL_VECTORS if v[0] is not None])
+def test_reader_without_limits_agrees(text, labels):
+    try:
+        value = L.read_nested(text)
+    except json.JSONDecodeError:
+        assert labels == [] and not L.decode(text)[0]
+    else:
+        assert [label for _, label in L.walk_labels(value)] == labels

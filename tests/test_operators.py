@@ -160,9 +160,20 @@ def test_snapshot_keeps_previous_until_new_is_complete(spark):
     assert read_snapshot(spark, target).count() == 0
 
 
+def test_failed_replay_of_a_version_keeps_its_rows(spark):
+    target = tempfile.mkdtemp(prefix="lodgekit-snap-") + "/t"
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    publish_snapshot(rows, target, version="b1")
+    with pytest.raises(Exception):
+        publish_snapshot(rows.select(F.raise_error(F.lit("stopped")).cast("int").alias("x")), target, version="b1")
+    assert rows_of(read_snapshot(spark, target)) == Counter({(1,): 1, (2,): 1})
+    publish_snapshot(rows.where("x = 2"), target, version="b1")
+    assert rows_of(read_snapshot(spark, target)) == Counter({(2,): 1})
+
+
 def test_export_round_trips_awkward_values(spark):
     target = tempfile.mkdtemp(prefix="lodgekit-csv-") + "/e"
-    rows = [(" lead", "trail ", 1), ('say "hi", ok', "two\nlines", None), ("", None, 3), ("\\N-ish", ",", 0)]
+    rows = [(" lead", "trail ", 1), ('say "hi", ok', "two\nlines", None), ("", None, 3), ("\\N-ish", ",", 0), ("\\N", "\\\\N", 5)]
     df = spark.createDataFrame(rows, "a string, b string, n int")
     back = read_published(spark, export_delimited(df.repartition(3), target, ["A", "B", "N"]))
     assert back.columns == ["A", "B", "N"]

@@ -10,18 +10,19 @@ from lodgekit.plans import (
     history,
     oracle,
     roster,
+    roster_history,
     rule_audits,
 )
 
 from .helpers import as_counter, assert_same_rows, rows_of
 
 JOBS = {}
-for module in (allocation, history, roster, rule_audits):
+for module in (allocation, history, roster, roster_history, rule_audits):
     for name in oracle.names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
-TABLES = ["allocation_rules", "deny_names", "residences", "micromarkets", "cities"]
+TABLES = ["allocation_rules", "deny_names", "residences", "micromarkets", "cities", "residence_captures"]
 
 
 def duck(source: str) -> duckdb.DuckDBPyConnection:
