@@ -133,8 +133,10 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with the columns they had."""
     # A filter right above the projection would be pushed into it, working out the word list anew
     # for every use.  Nothing is pushed through a generator, so each text is judged once.
-    judged = with_quality(docs, rules).select(*docs.columns, F.explode(F.array("kept")).alias("passes_quality_rules"))
-    return judged.where("passes_quality_rules").select(docs.columns)
+    # The row travels as one value, so that none of its columns clashes with a metric.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    judged = with_quality(whole, rules).select("document", F.explode(F.array("kept")).alias("passes"))
+    return judged.where("passes").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
