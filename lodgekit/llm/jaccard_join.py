@@ -249,6 +249,14 @@ def _possible_on_lists(lists: DataFrame, similarity: int) -> DataFrame:
         group = group.sort_by("doc_id")
         doc_id, n, bitmaps = group["doc_id"].to_numpy(), group["n"].to_numpy(), group["bitmap"].to_pylist()
         sizes = np.array([len(b) for b in bitmaps])
+        apart = np.zeros(len(n), np.int64)
+        for size in np.unique(sizes):
+            least, mine = min(size, sizes[0]), np.flatnonzero(sizes == size)
+            table = np.stack([_folded(bitmaps[i], least) for i in mine])
+            apart[mine] = np.bitwise_count(table ^ _folded(bitmaps[0], least)).sum(axis=1, dtype=np.int64)
+        if _links(n[0], n, apart, similarity - 10).all():
+            # Copies of one text, as far as can be told: all meet the first, without comparing each with each.
+            return pa.table({"doc_id": doc_id[1:], "pivot": np.full(len(n) - 1, doc_id[0]), "direct": np.zeros(len(n) - 1, bool)})
         near = np.zeros((len(n), len(n)), bool)
         for size in np.unique(sizes):
             mine = sizes == size
