@@ -1,24 +1,23 @@
-"""Benchmark decontamination by embedding edit distance into Hamming distance.
-
-A random walk reads a text word by word: at every step a hash of the step and the
-word decides whether to move on or to read the same word again (Chakraborty,
-Goldenberg and Koucky's embedding).  Two walks over texts a few edits apart soon
-read the same words at the same steps again, so sampling a few steps gives equal
-keys with good probability, and several samples reach the recall wanted.
-
-Every document is walked from each ``STRIDE``-th word and every benchmark item from
-each word, so all the document walks inside a copied passage start level with a walk
-of the item, and one that agrees is enough.  Where keys meet, the item is aligned
-with an item-sized window of the text and kept only if its exact edit distance is
-small.  The benchmark is taken in blocks
-of bounded size, each broadcast to one pass over the documents; no document rows
-are shuffled.
+"""Benchmark decontamination: passages within a few word edits of a benchmark item.
+
+An item of ``n`` words may differ from a passage by ``k`` edits.  Cut into ``k + 1``
+pieces, at least one piece then stands in the passage unchanged, whatever the edits
+are and wherever they fall.  So every run of words in the documents is looked up
+among the pieces of the items, and where one meets, the item is aligned with the text
+around it and kept if its exact edit distance is small enough.  No passage within the
+distance is missed; an item too short for an edit is its own single piece and is
+matched exactly.  The benchmark is taken in blocks of bounded size, each broadcast to
+one pass over the documents; no document rows are shuffled.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +27,22 @@ from pyspark.sql import functions as F
 from lodgekit.llm.corpus import read_table, ship_package
 from lodgekit.llm.wordhash import Words, mix
 
-STRIDE = 4
-#: Steps of a walk, and the samples of steps that make the keys.  A sample misses
-#: a walk with a share e of altered steps with probability 1 - (1 - e) ** SAMPLED.
-STEPS, SAMPLED, TABLES = 20, 8, 4
-#: Words that must lie ahead of a walk; shorter items are no evidence and match nothing.
-LEAST_WORDS = 8
+#: Words of a piece that are looked up; the rest of a longer piece is left to the alignment.
+PIECE_WORDS = 6
 #: Items per pass over the documents.
 BLOCK_ITEMS = 20_000
 #: Largest edit distance, as a share of the item's words.
 MOST_EDITS = 0.2
+#: Places aligned at once, and cells of their common table; they bound a worker's memory only.
+BATCH_PLACES, BATCH_CELLS = 1 << 18, 1 << 17
 
 
-def _samples() -> list[np.ndarray]:
-    rng = np.random.default_rng(9)
-    return [np.sort(rng.choice(STEPS, SAMPLED, replace=False)) for _ in range(TABLES)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Keys ``(table, walk)`` of the walks from ``starts``; reading past ``ends`` gives a pad word."""
-    at = starts.copy()
-    read = np.empty((STEPS, len(starts)), np.uint64)
-    padded = np.append(words, np.uint64(0))
-    for step in range(STEPS):
-        word = padded[np.where(at < ends, at, len(words))]
-        read[step] = word
-        # One bit of a hash of (step, word) says whether the walk moves on.
-        at += ((word * np.uint64(2 * step + 0x9E3779B97F4A7C15) >> np.uint64(40 + step % 8)) & np.uint64(1)).astype(np.int64)
-    keys = np.empty((TABLES, len(starts)), np.uint64)
-    for table, steps in enumerate(_samples()):
-        key = np.full(len(starts), np.uint64(table + 1))
-        for step in steps:
-            key = mix(key ^ read[step])
-        keys[table] = key
-    return keys
+def run_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For 1, 2, ... ``longest`` words, the keys of the runs of so many words from each word on."""
+    key = np.zeros(len(words), np.uint64)
+    for n in range(min(longest, len(words))):
+        key = mix(key[: len(words) - n] * np.uint64(0x9E3779B97F4A7C15) + words[n:])
+        yield n + 1, key
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -86,57 +67,119 @@ class _Items:
     """One block of benchmark items, ready to be probed."""
 
     def __init__(self, ids: list, texts: list[str | None], most_edits: float):
-        self.ids, self.most_edits = ids, most_edits
+        self.ids = ids
         held = Words([t or "" for t in texts])
-        self.words = [held.hashes[a:b] for a, b in zip(held.bounds[:-1], held.bounds[1:], strict=True)]
-        starts, ends, item, offset = [], [], [], []
-        for i, (a, b) in enumerate(zip(held.bounds[:-1].tolist(), held.bounds[1:].tolist(), strict=True)):
-            for k in range(b - a - LEAST_WORDS + 1):
-                starts.append(a + k), ends.append(b), item.append(i), offset.append(k)
-        keys = walk_keys(held.hashes, np.array(starts, np.int64), np.array(ends, np.int64)).ravel()
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.item, self.offset = np.tile(np.array(item, np.int64), TABLES)[order], np.tile(np.array(offset, np.int64), TABLES)[order]
-        self.seen = np.zeros(1 << 22, bool)
-        self.seen[self.keys >> np.uint64(42)] = True
+        self.hashes, self.starts, self.sizes = held.hashes, held.bounds[:-1], np.diff(held.bounds)
+        self.edits = (most_edits * self.sizes).astype(np.int64)
+        pieces = defaultdict(list)
+        for item, (size, edits) in enumerate(zip(self.sizes.tolist(), self.edits.tolist(), strict=True)):
+            for begin, end in pairwise(size * k // (edits + 1) for k in range(edits + 2)):
+                if end > begin:
+                    pieces[min(end - begin, PIECE_WORDS)].append((item, begin))
+        self.longest = max(pieces, default=0)
+        self.pieces = {}
+        for size, key in run_keys(held.hashes, self.longest):
+            if size in pieces:
+                item, offset = np.array(pieces[size], np.int64).T
+                keys = key[self.starts[item] + offset]
+                order = np.argsort(keys, kind="stable")
+                seen = np.zeros(1 << 22, bool)
+                seen[keys >> np.uint64(42)] = True
+                self.pieces[size] = keys[order], item[order], offset[order], seen
+
+    def places(self, held: Words) -> Iterator[np.ndarray]:
+        """Batches of ``(text, item, word the item would start at)`` where a piece of the item stands in the text."""
+        for size, key in run_keys(held.hashes, self.longest):
+            if size not in self.pieces:
+                continue
+            keys, items, offsets, seen = self.pieces[size]
+            at = np.flatnonzero(seen[key >> np.uint64(42)])
+            text = np.searchsorted(held.bounds, at, "right") - 1
+            inside = at + size <= held.bounds[text + 1]
+            at, text = at[inside], text[inside]
+            low = np.searchsorted(keys, key[at], "left")
+            count = np.searchsorted(keys, key[at], "right") - low
+            total = np.cumsum(count)
+            for done in range(0, int(total[-1]) if len(total) else 0, BATCH_PLACES):
+                nth = np.arange(done, min(done + BATCH_PLACES, int(total[-1])))
+                run = np.searchsorted(total, nth, "right")
+                entry = low[run] + nth - (total[run] - count[run])
+                batch = np.stack([text[run], items[entry], at[run] - offsets[entry]])
+                batch = batch[:, np.lexsort(batch)]
+                yield batch[:, np.append(True, (batch[:, 1:] != batch[:, :-1]).any(0))]
+
+    def near(self, held: Words, text: np.ndarray, item: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, begin, end)`` of the stretches of text that hold their item within its edits."""
+        order = np.argsort(-self.sizes[item], kind="stable")
+        text, item, first = text[order], item[order], first[order]
+        sizes, edits = self.sizes[item], self.edits[item]
+        begins = np.maximum(first - edits, held.bounds[text])
+        ends = np.minimum(first + sizes + edits, held.bounds[text + 1])
+        padded = np.append(held.hashes, np.uint64(0))
+        a = 0
+        while a < len(item):
+            width = int(sizes[a] + 2 * edits[a])
+            b = min(len(item), a + max(1, BATCH_CELLS // width))
+            at = begins[a:b] + np.arange(width)[:, None]
+            words = padded[np.where(at < ends[a:b], at, len(held.hashes))]
+            order = np.arange(width + 1, dtype=np.int32)[:, None]
+            row = np.zeros((width + 1, b - a), np.int32)
+            # Longest items come first, so those with words left are always the first columns.
+            for i in range(int(sizes[a])):
+                left = int(np.searchsorted(-sizes[a:b], -i, "left"))
+                old = row[:, :left]
+                new = np.empty_like(old)
+                new[0] = i + 1
+                word = self.hashes[self.starts[item[a : a + left]] + i]
+                np.minimum(old[:-1] + (words[:, :left] != word), old[1:] + 1, out=new[1:])
+                row[:, :left] = np.minimum.accumulate(new - order, axis=0) + order
+            for k in np.flatnonzero(row.min(axis=0) <= edits[a:b]) + a:
+                yield int(text[k]), int(item[k]), int(begins[k]), int(ends[k])
+            a = b
 
     def probe(self, held: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """``(text, item, first word, end word, edits)`` of each item's occurrences."""
-        sizes = np.diff(held.bounds)
-        walks = -(-sizes // STRIDE)
-        text_of = np.repeat(np.arange(len(sizes)), walks)
-        firsts = np.repeat(np.cumsum(walks) - walks, walks)
-        starts = held.bounds[text_of] + (np.arange(len(text_of)) - firsts) * STRIDE
-        keys = walk_keys(held.hashes, starts, held.bounds[text_of + 1])
-        hits = set()
-        for table in range(TABLES):
-            near = np.flatnonzero(self.seen[keys[table] >> np.uint64(42)])
-            low = np.searchsorted(self.keys, keys[table][near], "left")
-            high = np.searchsorted(self.keys, keys[table][near], "right")
-            for walk, a, b in zip(near[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
-                for k in range(a, b):
-                    hits.add((int(text_of[walk]), int(self.item[k]), int(starts[walk] - self.offset[k])))
-        done: dict[tuple[int, int], int] = {}
-        for text, item, first in sorted(hits):
-            words = self.words[item]
-            if first < done.get((text, item), -1):
-                continue
-            slack = int(self.most_edits * len(words)) + 1
-            a = max(int(held.bounds[text]), first - slack)
-            b = min(int(held.bounds[text + 1]), first + len(words) + slack)
-            edits, begin, end = edit_distance(words, held.hashes[a:b])
-            if edits <= self.most_edits * len(words):
-                done[text, item] = a + end
-                base = int(held.bounds[text])
-                yield text, item, a + begin - base, a + end - base, edits
+        """``(text, item, first word, end word, edits)`` of each item's occurrences, which do not overlap."""
+        stretches = defaultdict(set)
+        for batch in self.places(held):
+            for text, item, a, b in self.near(held, *batch):
+                stretches[text, item].add((a, b))
+        for (text, item), around in sorted(stretches.items()):
+            base = int(held.bounds[text])
+            for begin, end, edits in self.occurrences(item, held.hashes, around):
+                yield text, item, begin - base, end - base, edits
+
+    def occurrences(self, item: int, hashes: np.ndarray, around: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """``(begin, end, edits)`` of the item in these stretches, the closest first served."""
+        words = self.hashes[self.starts[item] : self.starts[item] + self.sizes[item]]
+        runs, kept = [], []
+
+        def align(a: int, b: int) -> None:
+            if b - a >= len(words) - self.edits[item]:
+                edits, begin, end = edit_distance(words, hashes[a:b])
+                if edits <= self.edits[item]:
+                    heappush(runs, (edits, a + begin, a + end, a, b))
+
+        for a, b in around:
+            align(a, b)
+        while runs:
+            edits, begin, end, a, b = heappop(runs)
+            k = bisect(kept, (begin, end, edits))
+            taken = next((r for r in kept[max(k - 1, 0) : k + 1] if r[0] < end and begin < r[1]), None)
+            if taken is None:
+                kept.insert(k, (begin, end, edits))
+            else:
+                # Another occurrence may still stand beside the one that took these words.
+                align(a, min(b, taken[0])), align(max(a, taken[1]), b)
+        return kept
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> DataFrame:
     """``(doc_id, item_id, first_word, end_word, edits)`` of each benchmark passage found in ``docs``.
 
-    Words are lower-cased runs between ASCII white space.  Null and empty texts
-    and items match nothing; repeated rows are each reported; an empty benchmark
-    gives an empty result.  The items are read to the driver block by block.
+    A passage is a run of words at most ``most_edits`` (below 1) of the item's words
+    away from it.  Words are lower-cased runs between ASCII white space.  Null and
+    empty texts and items match nothing; repeated rows are each reported; an empty
+    benchmark gives an empty result.  The items are read to the driver block by block.
     """
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
