@@ -88,17 +88,15 @@ def _pieces(rule: SecretRule, order: int) -> Column:
 
 
 def scan_blobs(blobs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """``(blob, spans)`` of every row of ``(blob, text)``; a clean blob has no spans.
+    """``(blob, spans)`` of every blob in ``(blob, text)``; a clean blob has no spans.
 
-    Offsets are running sums over a blob's matches, so a text with very many
+    A blob in several rows counts once.  Offsets are running sums over a blob's matches, so a text with very many
     matches costs no more for each than one with a few.
     """
-    found = blobs.select(
-        "blob",
-        F.explode_outer(
-            F.flatten(F.filter(F.array(*[_pieces(r, k) for k, r in enumerate(rules)]), lambda a: a.isNotNull()))
-        ).alias("m"),
-    ).select("blob", "m.*")
+    matches = F.flatten(F.filter(F.array(*[_pieces(r, k) for k, r in enumerate(rules)]), lambda a: a.isNotNull()))
+    # The matches are made unique rather than the texts, which would have to be sent for it.
+    once = blobs.select("blob", matches.alias("matches")).dropDuplicates(["blob"])
+    found = once.select("blob", F.explode_outer("matches").alias("m")).select("blob", "m.*")
     so_far = Window.partitionBy("blob", "kind_order").orderBy("i")
     by_start = Window.partitionBy("blob").orderBy("start", "kind_order")
     spans = (
@@ -134,7 +132,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     """Scan what the ledger lacks, append it, and return the findings of this rule version.
 
     ``versions`` holds ``path`` and ``text``.  The newly seen blobs are found
-    from hashes alone; only one holder of each sends its text to the scan.
+    from hashes alone; only one path of each sends its text to the scan.
     A run that dies before its append commits leaves the ledger as it was.
     """
     spark = versions.sparkSession
