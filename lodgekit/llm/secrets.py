@@ -36,6 +36,17 @@ class SecretRule(NamedTuple):
     least_chars: int = 1
 
 
+_GAP = r"(?:\s|\\[nr])++"
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: A private key from its BEGIN line through its END line, or, where that is missing, to the end of its
+#: base64 lines.  Line breaks may be written as ``\n``.  Possessive repeats keep long keys off the stack.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}"
+    rf"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+    rf"|(?:{_GAP}[A-Z][A-Za-z-]*+:[^\r\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/=]{{20,}}+)++"
+    r"(?:[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+[A-Za-z0-9+/]{1,19}+={0,2}+(?=[ \t]*+(?:[\r\n\\]|\z)))?+)?+"
+)
+
 #: Credential formats: the general ones first, then vendors' published token formats.
 RULES = (
     SecretRule(
@@ -49,7 +60,7 @@ RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 )
 
 
