@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("n_words", 50, 1_000_000),
+    Rule("n_words", 50, None),
     Rule("mean_word_chars", 2.0, 15.0),
     Rule("symbols_per_word", None, 0.10),
     Rule("shouts_per_word", None, 0.50),
