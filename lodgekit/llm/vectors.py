@@ -22,4 +22,4 @@ def whole_vectors(rows: DataFrame, column: str = "embedding") -> tuple[DataFrame
 
 def matrix(column: pa.ListArray, width: int) -> np.ndarray:
     """One row for each vector of a batch, in double precision."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), width)
