@@ -12,13 +12,15 @@ nothing is shuffled, and a task that runs again packs its rows the same way.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 #: Examples that wait in a task for a sequence they suit.
 WAITING = 512
-MEMO_CHUNKS = 1_000_000
+#: Words, and stretches of text, that a worker remembers before it starts afresh.
+MEMO_WORDS = 600_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -210,27 +213,76 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), cut: bool = Tr
     )
 
 
-class _Chunks(dict):
-    """Ids of the stretches between spaces, which no token crosses."""
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else the next from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class _Memo(dict):
+    """Remembers what ``work`` returns, for keys of ordinary length."""
+
+    def __init__(self, work: Callable[[str], bytes]):
+        self.work = work
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.work(key)
+        if len(key) < 64:
+            self[key] = found
+        return found
+
+
+class Encoder:
+    """A tokenizer whose tokens never cross a space, with what it gave for earlier words.
+
+    Texts are encoded in the stretches between their spaces.  In those of Latin
+    letters the tokenizer's own steps (lower case, split into words, signs and
+    single digits) are simple enough to take here, so that only new words reach its
+    model; all others, and those that may hold a special token, go through the whole
+    tokenizer.
+    """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.model = self.whole.model
+        self.letters = _byte_letters()
+        self.latin = re.compile("[\0-\u024f]*").fullmatch
+        self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
+        self.words = _Memo(self._word)
+        self.stretches = _Memo(self._stretch)
+
+    def _word(self, word: str) -> bytes:
+        letters = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _stretch(self, text: str) -> bytes:
+        if self.latin(text) and "<|" not in text:
+            text = text.lower()
+            if text.isalpha():
+                return self._word(text)
+            if text[:-1].isalpha() and text[-1] in ".,":
+                return self.words[text[:-1]] + self.words[text[-1]]
+            return b"".join(map(self.words.__getitem__, self.split(text)))
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
-        chunks = text.split(" ")
-        new = list({c for c in chunks if c not in self})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        self.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found], strict=True))
-        ids = b"".join([self[c] for c in chunks])
-        for chunk in new:
-            if len(chunk) >= 64:
-                del self[chunk]
-        if len(self) > MEMO_CHUNKS:
-            self.clear()
+        ids = b"".join(map(self.stretches.__getitem__, text.split(" ")))
+        for memo in (self.words, self.stretches):
+            if len(memo) > MEMO_WORDS:
+                memo.clear()
         return ids
 
 
-_tokenizers: dict[str, _Chunks] = {}
+_encoders: dict[str, Encoder] = {}
+
+
+def encoder_of(tokenizer: str) -> Encoder:
+    """This worker's encoder, kept from one task to the next."""
+    if tokenizer not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer] = Encoder(tokenizer)
+    return _encoders[tokenizer]
 
 
 def encode_examples(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
@@ -241,16 +293,11 @@ def encode_examples(docs: DataFrame, tokenizer: str, end: int = END) -> DataFram
     """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    name = hashlib.sha256(tokenizer.encode()).hexdigest()
 
     def run(batches: Batches) -> Batches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if name not in _tokenizers:
-            _tokenizers.clear()
-            _tokenizers[name] = _Chunks(sent.value)
-        chunks, last = _tokenizers[name], np.array([end], "<u4").tobytes()
+        encoder, last = encoder_of(sent.value), np.array([end], "<u4").tobytes()
         for batch in batches:
-            ids = [chunks.ids(text or "") + last for text in batch.column(1).to_pylist()]
+            ids = [encoder.ids(text or "") + last for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["key", "ids", "scored"]
             )
