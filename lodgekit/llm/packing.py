@@ -34,11 +34,18 @@ END = 1
 #: Examples that wait in a task for a sequence they suit.
 WAITING = 512
 #: Words, and stretches of text, that a worker remembers before it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 350_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def slices(batches: Batches, rows: int = 256) -> Batches:
+    """The batches in parts of few rows, so that a task holds few texts and ids at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @dataclass(frozen=True)
 class Limits:
     """What one sequence holds at most."""
@@ -192,9 +199,9 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), cut: bool = Tr
             number += 1
 
         key = None
-        for batch in batches:
-            key = batch.schema.field(0).type
-            for name, ids, scored in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for part in slices(batches):
+            key = part.schema.field(0).type
+            for name, ids, scored in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 mask = None if scored is None else np.frombuffer(scored, np.uint8)
                 for sequence in packer.add(name, np.frombuffer(ids or b"", "<u4"), mask):
                     keep(sequence)
@@ -296,10 +303,10 @@ def encode_examples(docs: DataFrame, tokenizer: str, end: int = END) -> DataFram
 
     def run(batches: Batches) -> Batches:
         encoder, last = encoder_of(sent.value), np.array([end], "<u4").tobytes()
-        for batch in batches:
-            ids = [encoder.ids(text or "") + last for text in batch.column(1).to_pylist()]
+        for part in slices(batches):
+            ids = [encoder.ids(text or "") + last for text in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["key", "ids", "scored"]
+                [part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["key", "ids", "scored"]
             )
 
     rows = docs.select("doc_id", "text")
