@@ -34,7 +34,7 @@ END = 1
 #: Examples that wait in a task for a sequence they suit.
 WAITING = 512
 #: Words, and stretches of text, that a worker remembers before it starts afresh.
-MEMO_WORDS = 350_000
+MEMO_WORDS = 600_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -264,7 +264,7 @@ class Encoder:
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def _stretch(self, text: str) -> bytes:
-        if self.latin(text) and "<|" not in text:
+        if (text.isascii() or self.latin(text)) and "<|" not in text:
             text = text.lower()
             if text.isalpha():
                 return self._word(text)
