@@ -15,7 +15,7 @@ result still publishes a version: the target then reads as empty.  The row
 count is observed during the write itself (``DataFrame.observe``), not by a
 second pass over the inputs.
 
-Old versions are kept; retention is left to the table's housekeeping.
+Old versions are kept; ``publication`` also removes them.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ class Published:
     record: dict
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, target: str, record: dict) -> None:
+def commit(spark: SparkSession, target: str, record: dict) -> None:
     payload = json.dumps(record)
     (
         spark.createDataFrame([(payload,)], "value string")
@@ -69,7 +69,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+def commits(spark: SparkSession, target: str) -> DataFrame | None:
     """``(version, attempt, value)`` of every commit record, or None when nothing was published."""
     if not path_exists(spark, f"{target}/_log"):
         return None
@@ -85,7 +85,7 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
 
 def latest_commit(spark: SparkSession, target: str, before: str | None = None) -> dict | None:
     """The newest commit record of ``target`` (of the versions before ``before``), or None without one."""
-    log = _commits(spark, target)
+    log = commits(spark, target)
     if log is None:
         return None
     if before is not None:
@@ -96,18 +96,24 @@ def latest_commit(spark: SparkSession, target: str, before: str | None = None) -
 
 def version_paths(spark: SparkSession, target: str) -> list[str]:
     """The folder that counts for each published version, one for each run of the job."""
-    log = _commits(spark, target)
+    log = commits(spark, target)
     if log is None:
         return []
     newest = log.groupBy("version").agg(F.max_by("value", "attempt").alias("record"))
     return [json.loads(row["record"])["path"] for row in newest.toLocalIterator()]
 
 
-def _write(df: DataFrame, path: str, fmt: str, options: dict | None) -> None:
+def write_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, count_rows: bool = True) -> dict:
+    """Write ``df`` to the new folder ``path``; return what :func:`read_record` needs, with the row count."""
+    schema, observation = df.schema.json(), Observation(f"published_rows_{uuid.uuid4().hex}")
+    if count_rows:
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
+    rows = int(observation.get.get("rows", 0)) if count_rows else None
+    return {"path": path, "rows": rows, "format": fmt, "schema": schema, "options": options or {}}
 
 
 def publish_snapshot(
@@ -127,29 +133,12 @@ def publish_snapshot(
     complete, which makes a replayed streaming batch idempotent.  By default every call gets a new,
     time-ordered version.  ``meta`` (JSON text) is stored in the commit record.
     """
-    spark = df.sparkSession
-    attempt = _new_version()
+    attempt = new_version()
     version = version or attempt
-    path = f"{target}/data/version={version}/{attempt}"
-    rows = None
-    if count_rows:
-        observation = Observation(f"published_rows_{attempt}")
-        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    _write(df, path, fmt, options)
-    if count_rows:
-        rows = int(observation.get.get("rows", 0))
-    record = {
-        "version": version,
-        "attempt": attempt,
-        "path": path,
-        "rows": rows,
-        "format": fmt,
-        "schema": df.schema.json(),
-        "options": options or {},
-        "meta": meta or "{}",
-    }
-    _commit(spark, target, record)
-    return Published(target, version, path, rows, record)
+    written = write_rows(df, f"{target}/data/version={version}/{attempt}", fmt, options, count_rows)
+    record = {"version": version, "attempt": attempt, **written, "meta": meta or "{}"}
+    commit(df.sparkSession, target, record)
+    return Published(target, version, written["path"], written["rows"], record)
 
 
 def read_snapshot(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from lodgekit.plans import (
     allocation,
     history,
     oracle,
+    publications,
     roster,
     roster_history,
     rule_audits,
@@ -17,7 +18,7 @@ from lodgekit.plans import (
 from .helpers import as_counter, assert_same_rows, rows_of
 
 JOBS = {}
-for module in (allocation, history, roster, roster_history, rule_audits):
+for module in (allocation, history, publications, roster, roster_history, rule_audits):
     for name in oracle.names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
