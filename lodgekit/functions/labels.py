@@ -203,6 +203,20 @@ def extract_label_paths(text) -> list[dict]:
     ]
 
 
+def extract_places(text) -> list[dict]:
+    """``label`` and ``value`` of every object that the label walk meets, in order; None where not a string."""
+    ok, found = decode(text)
+    places, stack = [], [found] if ok else []
+    while stack:
+        item = stack.pop()
+        if isinstance(item, dict):
+            members = {name: item.get(name) for name in ("label", "value")}
+            places.append({name: _clean(m) if isinstance(m, str) else None for name, m in members.items()})
+        elif isinstance(item, list):
+            stack.extend(reversed(item))
+    return places
+
+
 def extract_first_label(text):
     """``label`` of element 0 when the document is an array whose first element is an object."""
     ok, value = decode(text)
@@ -241,6 +255,10 @@ LABEL_PATH_TYPE = ArrayType(
     containsNull=False,
 )
 
+PLACE_TYPE = ArrayType(
+    StructType([StructField("label", StringType(), True), StructField("value", StringType(), True)]), containsNull=False
+)
+
 SHAPE_TYPE = StructType(
     [StructField("well_formed", BooleanType(), True), StructField("max_depth", IntegerType(), True)]
 )
@@ -256,6 +274,11 @@ def _label_paths_udf(docs: pd.Series) -> pd.Series:
     return pd.Series(_per_distinct(docs, extract_label_paths))
 
 
+@pandas_udf(PLACE_TYPE)
+def _places_udf(docs: pd.Series) -> pd.Series:
+    return pd.Series(_per_distinct(docs, extract_places))
+
+
 @pandas_udf(StringType())
 def _first_label_udf(docs: pd.Series) -> pd.Series:
     return pd.Series(_per_distinct(docs, extract_first_label), dtype=object)
@@ -272,6 +295,7 @@ def _shape_udf(docs: pd.Series) -> pd.DataFrame:
 # copying a walk into a filter it pushes down (which would run it twice).
 _labels_udf = _labels_udf.asNondeterministic()
 _label_paths_udf = _label_paths_udf.asNondeterministic()
+_places_udf = _places_udf.asNondeterministic()
 _first_label_udf = _first_label_udf.asNondeterministic()
 _shape_udf = _shape_udf.asNondeterministic()
 
@@ -290,6 +314,11 @@ def label_paths(col) -> Column:
     return _label_paths_udf(_c(col))
 
 
+def places(col) -> Column:
+    """array<struct<label, value>>: the places a location document names, with their ids as ``value``."""
+    return _places_udf(_c(col))
+
+
 def first_label(col) -> Column:
     """The ``label`` of a document's first array element, as text; NULL otherwise."""
     return _first_label_udf(_c(col))

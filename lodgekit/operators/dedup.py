@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgekit.operators.ranges import in_ranges, number_in_ranges
+
 _RN = "__recency_rn"
 
 Tiebreak = str | Sequence[str]
@@ -57,36 +59,11 @@ def rank_by_recency_split(
     ts: str = "updated_at",
     tiebreak: Tiebreak = "id",
     out: str = "recency_rank",
+    ranges: int | None = None,
 ) -> DataFrame:
-    """``rank_by_recency`` without gathering a whole key into one task.
-
-    Each key is cut into hour slices of ``ts`` as stored (NULL times first,
-    then the newest hour first, matching the recency order).  Rows are
-    numbered within their slice, and each slice is offset by the number of
-    rows in the key's newer slices, taken from a per-(key, hour) count table.
-    A key holding a large share of the rows is thus spread over as many tasks
-    as it has active hours.
-    """
-    key_cols = []
-    for i, k in enumerate(keys):
-        key_cols += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__k{i}"), F.col(k).isNull().alias(f"__kn{i}")]
-    slice_keys = [c for i in range(len(keys)) for c in (f"__k{i}", f"__kn{i}")]
-    # Wall-clock hour number (no time-zone shift); NULL time sorts newest, so
-    # it gets the greatest slice number.
-    hour = F.unix_date(F.to_date(F.col(ts))).cast("bigint") * 24 + F.hour(F.col(ts))
-    slice_no = F.coalesce(hour, F.lit(2**62)).alias("__slice")
-    sliced = df.select("*", *key_cols, slice_no)
-
-    per_slice = Window.partitionBy(*slice_keys, "__slice").orderBy(*recency_order(ts, tiebreak))
-    numbered = sliced.withColumn("__in_slice", F.row_number().over(per_slice))
-
-    counts = sliced.groupBy(*slice_keys, "__slice").agg(F.count(F.lit(1)).alias("__n"))
-    newer = Window.partitionBy(*slice_keys).orderBy(F.col("__slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*slice_keys, "__slice", F.coalesce(F.sum("__n").over(newer), F.lit(0)).alias("__offset"))
-
-    joined = numbered.join(offsets, [*slice_keys, "__slice"])
-    ranked = joined.withColumn(out, (F.col("__offset") + F.col("__in_slice")).cast("int"))
-    return ranked.drop(*slice_keys, "__slice", "__in_slice", "__offset")
+    """``rank_by_recency`` without gathering a whole key, or a whole instant of one, into one task."""
+    order = recency_order(ts, tiebreak)
+    return number_in_ranges(in_ranges(df, keys, order, ranges), keys, order, out)
 
 
 def latest_per_key(

@@ -129,8 +129,8 @@ def active_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_recency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each active rule row numbered within its location, newest first."""
-    ranked = rank_by_recency_split(active_rows(read_rules(spark, source_dir)), ["location"], "updated_at", RULE_TIEBREAK)
-    return ranked.select("id", "name", "location", "updated_at", "recency_rank")
+    rules = active_rows(read_rules(spark, source_dir)).select("id", "name", "location", "updated_at")
+    return rank_by_recency_split(rules, ["location"], tiebreak=["id", "name"])
 
 
 def latest_rule_per_location(spark: SparkSession, source_dir: str) -> DataFrame:

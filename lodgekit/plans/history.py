@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgekit.operators.ranges import in_ranges, next_in_ranges
 from lodgekit.plans.allocation import active_rows, allocation_report_rows
 from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS
 from lodgekit.sources.tables import read_deny, read_rules
@@ -69,11 +70,7 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which active rule held each location when, as validity intervals.
 
     Per location the distinct (id, updated_at) versions are ordered by time,
-    then id; each is valid until the next one starts.  The ordering runs per
-    (location, hour of updated_at) so a location edited over many hours is
-    spread over many tasks; the last version of each hour takes its end from
-    the first version of the location's next active hour, found on a
-    per-hour summary.
+    then id; each is valid until the next one starts.
     """
     versions = (
         active_rows(read_rules(spark, source_dir))
@@ -82,30 +79,13 @@ def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:
         # Rows of one version that differ elsewhere: keep the greatest name.
         .agg(F.max("name").alias("name"))
     )
-    rows = versions.select(
-            "location",
-            "id",
-            "name",
-            "updated_at",
-            F.coalesce("location", F.lit("")).alias("__loc"),
-            F.col("location").isNull().alias("__loc_null"),
-            (F.unix_date(F.to_date("updated_at")).cast("bigint") * 24 + F.hour("updated_at")).alias("__slice"),
-    )
-    keys = ["__loc", "__loc_null", "__slice"]
-    in_slice = Window.partitionBy(*keys).orderBy("updated_at", "id")
-    with_next = rows.withColumn("__next", F.lead("updated_at").over(in_slice))
-
-    slice_starts = rows.groupBy(*keys).agg(F.min("updated_at").alias("__first"))
-    next_slice = Window.partitionBy("__loc", "__loc_null").orderBy("__slice")
-    following = slice_starts.select(*keys, F.lead("__first").over(next_slice).alias("__next_slice_first"))
-
-    joined = with_next.join(following, keys, "left")
-    valid_to = F.coalesce("__next", "__next_slice_first")
-    return joined.select(
+    order = ["updated_at", "id"]
+    stored = in_ranges(versions, ["location"], [F.col(c) for c in order])
+    return next_in_ranges(stored, ["location"], order, "valid_to").select(
         "location",
         "id",
         "name",
         F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )

@@ -1,2 +1,2 @@
 -- rule_recency_rank: expected rows in DuckDB SQL over views named like the tables.
-select id, name, location, updated_at, row_number() over (partition by location order by updated_at desc nulls first, id desc nulls last, loaded_at desc nulls last, name desc nulls last, location desc nulls last, location_type desc nulls last, booking_type desc nulls last, scholar_pct desc nulls last, wp_pct desc nulls last, hydra_pct desc nulls last, coaching_pct desc nulls last, status desc nulls last) as recency_rank from allocation_rules where status = 'ACTIVE'
+select id, name, location, updated_at, row_number() over (partition by location order by updated_at desc nulls first, id desc nulls last, name desc nulls last) as recency_rank from allocation_rules where status = 'ACTIVE'
