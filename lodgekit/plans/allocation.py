@@ -18,6 +18,8 @@ everything is built-in expressions and a generator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,8 +88,11 @@ def report_rules(rules: DataFrame, deny: DataFrame) -> DataFrame:
     return exclude_values(cascade_survivors(rules), "name", deny)
 
 
-def unpack_rules(rules: DataFrame) -> DataFrame:
-    """Turn report rules into report rows: labels, gates, then one row per location token."""
+def unpack_rules(rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn report rules into report rows: labels, gates, then one row per location token.
+
+    The columns ``keep`` of the rules follow those of the report.
+    """
     with_labels = rules.select(
         F.col("id").alias("uuid"),
         "name",
@@ -98,6 +103,7 @@ def unpack_rules(rules: DataFrame) -> DataFrame:
         L.first_label("location_type").alias("location_type"),
         L.labels("location").alias("__location_labels"),
         L.labels("booking_type").alias("__booking_labels"),
+        *keep,
     )
     gated = with_labels.select(
         "uuid",
@@ -110,8 +116,9 @@ def unpack_rules(rules: DataFrame) -> DataFrame:
         L.tokens("__location_labels").alias("__tokens"),
         L.labels_text("__booking_labels").alias("booking_type"),
         *[c.alias(n) for n, c in L.gate_columns("__booking_labels").items()],
+        *keep,
     )
-    return fan_out(gated, "__tokens", "location_name").select(ALLOCATION_REPORT_COLUMNS)
+    return fan_out(gated, "__tokens", "location_name").select(*ALLOCATION_REPORT_COLUMNS, *keep)
 
 
 def allocation_report_rows(rules: DataFrame, deny: DataFrame) -> DataFrame:

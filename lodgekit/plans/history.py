@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgekit.operators.ranges import in_ranges, next_in_ranges
-from lodgekit.plans.allocation import active_rows, allocation_report_rows
+from lodgekit.plans.allocation import active_rows, allocation_report_rows, report_rules, unpack_rules
 from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS
 from lodgekit.sources.tables import read_deny, read_rules
 
@@ -39,22 +39,25 @@ def allocation_report_as_of(spark: SparkSession, source_dir: str, as_of: datetim
     return report_as_of(read_rules(spark, source_dir), read_deny(spark, source_dir), as_of)
 
 
-def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Multiset difference of two reports: rows whose number of copies changed.
+def report_diff(rules: DataFrame, deny: DataFrame, before: datetime, after: datetime) -> DataFrame:
+    """Report rows whose number of copies differs between two load instants.
 
-    One shuffle: both sides are tagged and grouped on all columns together,
-    so NULLs compare equal and no join is needed.
+    The rules of the earlier report count -1 and those of the later one +1.  Equal
+    rules cancel before their documents are unpacked, so the work on documents
+    follows the number of rules that changed.  What is left is unpacked once and
+    added up over equal report rows; grouping treats NULLs as equal.
     """
-    tagged = before.select(*ALLOCATION_REPORT_COLUMNS, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
-        after.select(*ALLOCATION_REPORT_COLUMNS, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
-    )
-    counted = tagged.groupBy(*ALLOCATION_REPORT_COLUMNS).agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b"))
-    net = F.col("__b") - F.col("__a")
-    changed = counted.where(net != 0)
-    return changed.select(
+    read = ["id", "name", "location", "location_type", "booking_type", "scholar_pct", "wp_pct", "hydra_pct", "coaching_pct"]
+    signed = [
+        report_rules(loaded_by(rules, instant), deny).select(*read, F.lit(sign).alias("sign"))
+        for instant, sign in ((before, -1), (after, 1))
+    ]
+    changed = signed[0].unionAll(signed[1]).groupBy(*read).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+    net = unpack_rules(changed, keep=["sign"]).groupBy(*ALLOCATION_REPORT_COLUMNS).agg(F.sum("sign").alias("net"))
+    return net.where("net <> 0").select(
         *ALLOCATION_REPORT_COLUMNS,
-        F.when(net > 0, "added").otherwise("removed").alias("change"),
-        F.abs(net).cast("bigint").alias("copies"),
+        F.when(F.col("net") > 0, "added").otherwise("removed").alias("change"),
+        F.abs("net").alias("copies"),
     )
 
 
@@ -62,8 +65,7 @@ def allocation_snapshot_diff(
     spark: SparkSession, source_dir: str, before: datetime = DIFF_FROM, after: datetime = DIFF_TO
 ) -> DataFrame:
     """Rows added to or removed from the allocation report between two load instants."""
-    rules, deny = read_rules(spark, source_dir), read_deny(spark, source_dir)
-    return report_diff(report_as_of(rules, deny, before), report_as_of(rules, deny, after))
+    return report_diff(read_rules(spark, source_dir), read_deny(spark, source_dir), before, after)
 
 
 def location_rule_validity(spark: SparkSession, source_dir: str) -> DataFrame:

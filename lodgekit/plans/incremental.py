@@ -11,11 +11,12 @@ whose update time sorts newer still wins, and a batch merged twice changes
 nothing.  From the state, the name stage, deny list and label unpacking
 rebuild the report, which is republished after every batch.
 
-Each merged batch writes a new state version and then commits a record of
-the loads it consumed (its upper ``loaded_at`` bound).  A restarted job reads
-the newest commit and resumes after its bound: loads are neither skipped nor
-applied twice, and a crash between writing state and committing only leaves
-an unreferenced version behind.
+The state is kept in buckets by location.  A batch reads and rewrites only the
+buckets that its locations fall into; the commit record lists all buckets with the
+folders that hold them, and names the loads consumed (their upper ``loaded_at``
+bound).  A restarted job reads the newest commit and resumes after its bound:
+loads are neither skipped nor applied twice, and a crash between writing state and
+committing only leaves unreferenced files behind.
 """
 
 from __future__ import annotations
@@ -30,12 +31,15 @@ from pyspark.sql import functions as F
 from lodgekit.operators.filters import exclude_values
 from lodgekit.plans.allocation import active_rows, allocation_report_rows, newest_per, unpack_rules
 from lodgekit.schemas import ALLOCATION_RULES, RULE_COLUMNS
-from lodgekit.session import run_dir
-from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_published, read_record
+from lodgekit.session import materialize, remove_own_folder, run_dir
+from lodgekit.sinks.snapshot import Published, latest_commit, publish_snapshot, read_published, read_record
 from lodgekit.sources.tables import read_deny, read_rules
 
 STATE = "state"
 REPORT = "report"
+BUCKET = "bucket"
+#: Buckets of a new state table; a batch of few locations touches few of them.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -60,11 +64,37 @@ def progress(spark: SparkSession, state_dir: str) -> Progress:
     return Progress(int(meta["batch"]), datetime.fromisoformat(through) if through else None, record)
 
 
-def merge_newest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Newest active row per location over the state and the batch's active rows."""
-    incoming = active_rows(batch).select(RULE_COLUMNS)
-    combined = incoming if state is None else state.select(RULE_COLUMNS).unionByName(incoming)
-    return newest_per(combined, ["location"])
+def newest_by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Newest of ``rows`` for each location, with the location's ``bucket``."""
+    newest = newest_per(rows.select(RULE_COLUMNS), ["location"])
+    return newest.withColumn(BUCKET, F.pmod(F.xxhash64("location"), F.lit(buckets)).cast("int"))
+
+
+def merge_changes(
+    spark: SparkSession, table: str, changes: DataFrame, version: str, meta: dict | None = None, buckets: int = BUCKETS
+) -> Published:
+    """Merge rows into the newest-per-location table at ``table``, rewriting only the buckets they touch.
+
+    The table keeps the number of buckets it began with.  Merging the same rows
+    again, as a replayed batch does, changes no row.
+    """
+    record = latest_commit(spark, table)
+    meta = {"buckets": buckets, **(json.loads(record["meta"]) if record else {}), **(meta or {})}
+    scratch = f"{run_dir(spark, 'merge')}/changes"
+    # Read twice: for the buckets it touches, then for the merge.
+    changes = materialize(newest_by_bucket(changes, meta["buckets"]), scratch)
+    touched = {f"{BUCKET}={row[BUCKET]}" for row in changes.select(BUCKET).distinct().collect()}
+    held = record["partitions"] if record else {}
+    merged = changes
+    if record and touched & held.keys():
+        before = read_record(spark, {**record, "path": None, "partitions": {b: held[b] for b in touched & held.keys()}})
+        merged = newest_by_bucket(before.unionByName(changes), meta["buckets"])
+    # One file for each bucket, so that the next merge reads no more than it needs.
+    published = publish_snapshot(
+        merged.repartition(BUCKET), table, version=version, count_rows=True, meta=json.dumps(meta), partition_by=BUCKET, carry=held
+    )
+    remove_own_folder(spark, scratch)
+    return published
 
 
 def report_from_state(state: DataFrame, deny: DataFrame) -> DataFrame:
@@ -98,13 +128,10 @@ def fold_batch(
         batch = batch.where(F.col("loaded_at") > _ts(done.loaded_through))
         if "load_date" in rules.columns:
             batch = batch.where(F.col("load_date") >= F.lit(done.loaded_through.date()))
-    state = None if done.record is None else read_record(spark, done.record)
-    merged = merge_newest(state, batch)
     number = done.batch + 1
     version = f"b{number:012d}"
-    # Write the new state first; the commit record that names it comes last.
-    meta = json.dumps({"batch": number, "loaded_through": upper.isoformat(sep=" ")})
-    published = publish_snapshot(merged, f"{state_dir}/{STATE}", version=version, count_rows=False, meta=meta)
+    meta = {"batch": number, "loaded_through": upper.isoformat(sep=" ")}
+    published = merge_changes(spark, f"{state_dir}/{STATE}", active_rows(batch), version, meta)
     if deny is not None:
         publish_snapshot(report_from_state(read_published(spark, published), deny), f"{state_dir}/{REPORT}", version=version)
     return Progress(number, upper, published.record)

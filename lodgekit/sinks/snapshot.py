@@ -103,7 +103,21 @@ def version_paths(spark: SparkSession, target: str) -> list[str]:
     return [json.loads(row["record"])["path"] for row in newest.toLocalIterator()]
 
 
-def write_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, count_rows: bool = True) -> dict:
+def _partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names such as ``load_date=2025-01-01`` of the folders that a partitioned write made in ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(f.getPath().getName() for f in files if f.isDirectory() and "=" in f.getPath().getName())
+
+
+def write_rows(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    count_rows: bool = True,
+    partition_by: str | None = None,
+) -> dict:
     """Write ``df`` to the new folder ``path``; return what :func:`read_record` needs, with the row count."""
     schema, observation = df.schema.json(), Observation(f"published_rows_{uuid.uuid4().hex}")
     if count_rows:
@@ -111,9 +125,12 @@ def write_rows(df: DataFrame, path: str, fmt: str = "parquet", options: dict | N
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.save(path)
+    (writer.partitionBy(partition_by) if partition_by else writer).save(path)
     rows = int(observation.get.get("rows", 0)) if count_rows else None
-    return {"path": path, "rows": rows, "format": fmt, "schema": schema, "options": options or {}}
+    written = {"path": path, "rows": rows, "format": fmt, "schema": schema, "options": options or {}}
+    if partition_by:
+        written["partitions"] = dict.fromkeys(_partition_folders(df.sparkSession, path), path)
+    return written
 
 
 def publish_snapshot(
@@ -125,6 +142,8 @@ def publish_snapshot(
     count_rows: bool = True,
     version: str | None = None,
     meta: str | None = None,
+    partition_by: str | None = None,
+    carry: dict[str, str] | None = None,
 ) -> Published:
     """Replace the contents of ``target`` with ``df`` as a new committed version.
 
@@ -132,10 +151,16 @@ def publish_snapshot(
     ones); publishing the same version again replaces it once the new rows are
     complete, which makes a replayed streaming batch idempotent.  By default every call gets a new,
     time-ordered version.  ``meta`` (JSON text) is stored in the commit record.
+
+    With ``partition_by`` the record lists every partition and the folder that
+    holds it.  Partitions listed in ``carry``, taken from an earlier record, stay as
+    they are unless ``df`` has rows for them; all others vanish with the commit.
     """
     attempt = new_version()
     version = version or attempt
-    written = write_rows(df, f"{target}/data/version={version}/{attempt}", fmt, options, count_rows)
+    written = write_rows(df, f"{target}/data/version={version}/{attempt}", fmt, options, count_rows, partition_by)
+    if partition_by:
+        written["partitions"] = {**(carry or {}), **written["partitions"]}
     record = {"version": version, "attempt": attempt, **written, "meta": meta or "{}"}
     commit(df.sparkSession, target, record)
     return Published(target, version, written["path"], written["rows"], record)
@@ -159,10 +184,27 @@ def read_record(spark: SparkSession, record: dict, schema: StructType | None = N
     reader = spark.read.schema(schema).format(record.get("format", "parquet"))
     for k, v in record.get("options", {}).items():
         reader = reader.option(k, v)
+    if "partitions" in record:
+        return _read_partitions(spark, record, schema)
     rows = reader.load(record["path"])
     return _unmark(rows) if record.get("format") == "csv" else rows
 
 
+def _read_partitions(spark: SparkSession, record: dict, schema: StructType) -> DataFrame:
+    """The partitions that a record lists, each from the folder it lies in."""
+    by_folder: dict[str, list[str]] = {}
+    for partition, folder in record["partitions"].items():
+        by_folder.setdefault(folder, []).append(f"{folder}/{partition}")
+    rows = None
+    for folder, partitions in by_folder.items():
+        # Nothing in the record's own folder has been replaced, so it is listed as a whole.
+        paths = [folder] if folder == record["path"] else partitions
+        part = spark.read.schema(schema).format(record["format"]).options(**record["options"], basePath=folder).load(paths)
+        part = part.select(schema.names)
+        rows = part if rows is None else rows.unionAll(part)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 def published_rows(spark: SparkSession, target: str) -> int | None:
     record = latest_commit(spark, target)
     return None if record is None else record.get("rows")

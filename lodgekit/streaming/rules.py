@@ -3,12 +3,12 @@
 The location stage of the allocation report is a running maximum per location,
 which Structured Streaming keeps in its checkpointed state store: one entry per
 location text, however many versions arrive.  No watermark is set on it, so a
-row loaded weeks after its update time still competes.  After each micro-batch
-the complete location table is handed to ``foreachBatch``, which runs the name
-stage, the deny list and the label unpacking as ordinary batch work and
-publishes the result as a snapshot versioned by batch id.  Replaying a batch
-after a restart rewrites the same version with the same rows, so the sink is
-idempotent and the checkpoint gives exactly-once results.
+row loaded weeks after its update time still competes.  Each micro-batch hands
+only the locations whose newest row changed to ``foreachBatch``, which merges them
+into a bucketed table and rewrites the buckets they touch.  The report is rebuilt
+from that table as ordinary batch work and published under the batch's number.
+Replaying a batch after a restart merges the same rows again, which changes
+nothing, so the checkpoint gives exactly-once results.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgekit.operators.filters import exclude_values
-from lodgekit.plans.allocation import LIVE_STATUS, newest_per, newest_rule_key, unpack_rules
+from lodgekit.plans.allocation import LIVE_STATUS, newest_rule_key
+from lodgekit.plans.incremental import merge_changes, report_from_state
 from lodgekit.schemas import ALLOCATION_RULES, RULE_COLUMNS
-from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_record
+from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_published, read_record
 
 
 def read_rule_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,11 +46,11 @@ def start_latest_per_location(rules: DataFrame, target: str, checkpoint: str, tr
     """Keep ``target`` publishing the newest active row per location."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, target, version=batch_version(batch_id), count_rows=False)
+        merge_changes(batch.sparkSession, target, batch, batch_version(batch_id))
 
     writer = (
         newest_per_location_stream(rules)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
@@ -63,12 +63,13 @@ def start_allocation_report(
     """Keep ``target`` publishing the allocation report over the rule stream."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = unpack_rules(exclude_values(newest_per(batch, ["name"]), "name", deny))
+        state = merge_changes(batch.sparkSession, f"{target}-state", batch, batch_version(batch_id))
+        report = report_from_state(read_published(batch.sparkSession, state), deny)
         publish_snapshot(report, target, version=batch_version(batch_id), count_rows=False)
 
     writer = (
         newest_per_location_stream(rules)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )

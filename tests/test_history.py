@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.plans import history, incremental, streams
 from lodgekit.plans.allocation import newest_per_location
-from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, RULE_COLUMNS
+from lodgekit.schemas import ALLOCATION_REPORT_COLUMNS, ALLOCATION_RULES, RULE_COLUMNS
 from lodgekit.sources import extract
 from lodgekit.sources.tables import read_deny, read_rules
 from lodgekit.streaming import daily_updates, rules as rule_streams
@@ -212,3 +212,54 @@ def test_incremental_over_lake_table_prunes_partitions(spark, sf01):
     incremental.run_incremental(spark, lake, state, bounds)
     got = incremental.read_record(spark, incremental.latest_commit(spark, f"{state}/state")).select(RULE_COLUMNS)
     assert_same_rows(rows_of(got), as_counter(_newest_per_location(sf01)))
+
+
+def _rule(location, name, updated):
+    """A made-up active rule row."""
+    row = dict.fromkeys(RULE_COLUMNS) | {"id": f"{name}-{updated}", "name": name, "status": "ACTIVE", "location": location}
+    return tuple((row | {"updated_at": datetime(2025, 1, updated), "loaded_at": datetime(2025, 2, updated)}).values())
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = f"{tmp_path}/state"
+    locations = [None, *[f"place {i}" for i in range(40)]]
+    first = incremental.merge_changes(spark, table, spark.createDataFrame([_rule(p, "a", 1) for p in locations], ALLOCATION_RULES), "b1")
+    held = first.record["partitions"]
+    assert first.rows == 41 and len(held) > 8
+
+    changed = spark.createDataFrame([_rule("place 7", "b", 3), _rule("place 7", "c", 2), _rule("place 7", "d", 1)], ALLOCATION_RULES)
+    for version in ("b2", "b2", "b3"):
+        second = incremental.merge_changes(spark, table, changed, version)
+        moved = [bucket for bucket, folder in second.record["partitions"].items() if folder != held[bucket]]
+        assert len(moved) == 1 and second.rows < 12
+        names = {r["location"]: r["name"] for r in incremental.read_record(spark, second.record).collect()}
+        assert names == {p: "b" if p == "place 7" else "a" for p in locations}
+    nothing = incremental.merge_changes(spark, table, changed.where("id is null"), "b4")
+    assert nothing.rows == 0 and nothing.record["partitions"] == second.record["partitions"]
+
+
+def test_stream_publishes_only_changed_locations(spark, tmp_path):
+    stream = rule_streams.read_rule_stream(spark, f"{tmp_path}/loads/*", max_files_per_trigger=1)
+    for load, rows in enumerate([[_rule(f"place {i}", "a", 2) for i in range(40)], [_rule("place 3", "b", 3), _rule("place 4", "c", 1)]]):
+        spark.createDataFrame(rows, ALLOCATION_RULES).coalesce(1).write.parquet(f"{tmp_path}/loads/{load}")
+        rule_streams.start_latest_per_location(stream, f"{tmp_path}/t", f"{tmp_path}/checkpoint").awaitTermination()
+    record = incremental.latest_commit(spark, f"{tmp_path}/t")
+    # The rows of the buckets that the second load touched, not of the whole table.
+    assert record["rows"] < 20
+    names = {r["location"]: r["name"] for r in rule_streams.read_current(spark, f"{tmp_path}/t").collect()}
+    assert names == {f"place {i}": "b" if i == 3 else "a" for i in range(40)}
+
+
+def test_diff_unpacks_only_rules_that_changed(spark, sf01, monkeypatch):
+    """Equal rules cancel before their documents are read."""
+    seen = []
+    unpack = history.unpack_rules
+    monkeypatch.setattr(history, "unpack_rules", lambda rules, keep: seen.append(rules) or unpack(rules, keep))
+    history.allocation_snapshot_diff(spark, sf01)
+    rules, deny = read_rules(spark, sf01), read_deny(spark, sf01)
+    both = [
+        {tuple(r) for r in history.report_rules(history.loaded_by(rules, t), deny).select("id", "location").collect()}
+        for t in (history.DIFF_FROM, history.DIFF_TO)
+    ]
+    changed = {(r["id"], r["location"]) for r in seen[0].collect()}
+    assert both[0] ^ both[1] <= changed < both[0] | both[1]
