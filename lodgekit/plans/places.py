@@ -152,3 +152,50 @@ def stale_rule_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places that the report's rules still name although the masters dropped, renamed or lost them."""
     known = known_places(read_residences(spark, source_dir), read_micromarkets(spark, source_dir), read_cities(spark, source_dir))
     return stale_places(_report_rules(spark, source_dir), known)
+
+
+def rule_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every report rule, the live residences it covers and those at which it is in force.
+
+    Each residence lies in one micromarket, so a rule's covered micromarkets are
+    counted as wholes; residences that it names by themselves are added where their
+    micromarket is not covered.
+    """
+    work = run_dir(spark, "rule-reach")
+    rules = materialize(
+        _report_rules(spark, source_dir).select(
+            "location", "id", "name", F.array_distinct(F.transform(L.places("location"), lambda p: p["value"])).alias("ids")
+        ),
+        f"{work}/rules",
+    )
+    found = materialize(_live_with_rules(spark, source_dir).select("uuid", "micromarket_id", "rule.location"), f"{work}/in-force")
+    named = rules.select("location", F.explode("ids").alias("place")).where("place is not null")
+    sizes = found.groupBy(F.col("micromarket_id").alias("area")).agg(F.count(F.lit(1)).alias("size"))
+    in_cities = read_micromarkets(spark, source_dir).select(F.col("uuid").alias("area"), F.col("city_id").alias("place")).distinct()
+    areas = (
+        named.select("location", F.col("place").alias("area"))
+        .unionAll(named.join(in_cities, "place").select("location", "area"))
+        .distinct()
+        .join(sizes, "area")
+    )
+    alone = (
+        named.join(found.select(F.col("uuid").alias("place"), F.col("micromarket_id").alias("area")), "place")
+        .join(areas.select("location", "area"), ["location", "area"], "left_anti")
+        .groupBy("location")
+        .agg(F.count(F.lit(1)).alias("size"))
+    )
+    covered = areas.select("location", "size").unionAll(alone).groupBy("location").agg(F.sum("size").alias("covered"))
+    in_force = found.where("location is not null").groupBy("location").agg(F.count(F.lit(1)).alias("in_force"))
+    everywhere = F.array_contains("ids", EVERYWHERE)
+    total = found.agg(F.count(F.lit(1))).scalar()
+    return (
+        rules.join(covered, "location", "left")
+        .join(in_force, "location", "left")
+        .select(
+            "location",
+            F.col("id").alias("rule_id"),
+            F.col("name").alias("rule_name"),
+            F.when(everywhere, total).otherwise(F.coalesce("covered", F.lit(0))).alias("covered"),
+            F.coalesce("in_force", F.lit(0)).alias("in_force"),
+        )
+    )

@@ -8,7 +8,7 @@ repeated rows of a capture are combined before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.plans.roster import live
@@ -79,3 +79,48 @@ def roster_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
         "in_both_captures",
         "residence_name",
     )
+
+
+def roster_capacity_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Beds opened, closed, moved and resized in each micromarket between neighbouring publications.
+
+    ``beds_before + opened - closed + moved_in - moved_out + resized = beds_after``.
+    """
+    captures = read_table(spark, source_dir, "residence_captures")
+    listed = (
+        live(captures)
+        .groupBy("uuid", "published_at")
+        .agg(F.max(F.struct("micromarket_id", "bed_count")).alias("state"))
+        .join(publications(captures), "published_at")
+        .withColumn("state", F.struct("state.micromarket_id", F.coalesce("state.bed_count", F.lit(0)).alias("beds")))
+    )
+    # Every listing speaks for its own publication and, as the state before, for the next one.
+    before = listed.where("next_at is not null").select("uuid", F.col("next_at").alias("published_at"), F.lit(False).alias("later"), "state")
+    after = listed.where("number > 1").select("uuid", "published_at", F.lit(True), "state")
+    pairs = before.unionAll(after).groupBy("published_at", "uuid").agg(
+        F.max(F.when(~F.col("later"), F.col("state"))).alias("old"), F.max(F.when(F.col("later"), F.col("state"))).alias("new")
+    )
+    stayed = F.col("old").isNotNull() & F.col("new").isNotNull()
+    moved = stayed & ~F.col("old.micromarket_id").eqNullSafe(F.col("new.micromarket_id"))
+    old, new = F.coalesce("old.beds", F.lit(0)), F.coalesce("new.beds", F.lit(0))
+
+    def side(present: Column, state: str, **beds: Column) -> Column:
+        """What one residence adds to the micromarket of one of its two states."""
+        names = ["beds_before", "opened_beds", "closed_beds", "moved_in_beds", "moved_out_beds", "resized_beds", "beds_after"]
+        sums = [F.coalesce(beds.get(name, F.lit(0)), F.lit(0)).cast("bigint").alias(name) for name in names]
+        return F.when(present, F.struct(F.col(f"{state}.micromarket_id").alias("micromarket_id"), *sums))
+
+    sides = F.array(
+        side(
+            F.col("old").isNotNull(),
+            "old",
+            beds_before=old,
+            closed_beds=F.when(~stayed, old),
+            moved_out_beds=F.when(moved, old),
+            resized_beds=F.when(stayed & ~moved, new - old),
+        ),
+        side(F.col("new").isNotNull(), "new", beds_after=new, opened_beds=F.when(~stayed, new), moved_in_beds=F.when(moved, new)),
+    )
+    parts = pairs.select("published_at", F.explode(sides).alias("side")).where("side is not null").select("published_at", "side.*")
+    sums = [F.sum(name).alias(name) for name in parts.columns[2:]]
+    return parts.groupBy("published_at", "micromarket_id").agg(*sums)

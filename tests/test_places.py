@@ -173,3 +173,19 @@ def test_levels_and_problems_on_made_up_rows(spark):
     assert {(r["rule_id"], r["value"], r["problem"]): r["current_names"] for r in stale} == {
         ("area", "m1", "renamed"): ["Area"], ("lost", "r9", "unknown"): [], ("lost", "r4", "dropped"): ["Gone Dropped"],
     }
+
+
+def test_rule_reach(spark, source):
+    in_force, cities = _in_force(source), defaultdict(set)
+    for m in bruteforce.load(source, "micromarkets"):
+        cities[m["uuid"]].add(m["city_id"])
+    expected = []
+    for rule in _rules(source):
+        ids = {o["value"] for o in _objects(rule["location"]) if isinstance(o.get("value"), str)}
+        covered = sum(
+            "ALL" in ids or not ids.isdisjoint({uuid, r["micromarket_id"], *cities[r["micromarket_id"]]} - {None})
+            for uuid, (_, _, r) in in_force.items()
+        )
+        holds = sum(best is not None and best["location"] == rule["location"] for _, best, _ in in_force.values())
+        expected.append((rule["location"], rule["id"], rule["name"], covered, holds))
+    assert_same_rows(rows_of(places.rule_reach(spark, source)), as_counter(expected))
