@@ -31,8 +31,8 @@ def exclusive_running_max(
     order_col: str,
     value_col: str,
     out: str,
-    ranges: int = 64,
-    relative_error: float = 0.001,
+    ranges: int | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` over rows whose ``order_col`` is strictly smaller.
 
@@ -40,6 +40,10 @@ def exclusive_running_max(
     ignored; ``out`` is NULL when no earlier row has a value.  ``order_col``
     must not be NULL.
 
+    There are as many ranges as the session has shuffle partitions, unless their number
+    is given.  ``scratch`` is a new folder for the table written on the way; with one
+    of their own, callers can remove it once they have used the result.
+
     Work: one pass to collapse rows per order value (partial aggregation, so a
     value shared by a large share of the rows costs one row per task), written
     once to the shared work folder; a quantile sketch over it for the range
@@ -48,12 +52,13 @@ def exclusive_running_max(
     per-value result back onto the rows.
     """
     spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialized once: both the sketch and the prefix read it.
     per_value = materialize(
-        df.groupBy(order_col).agg(F.max(value_col).alias("__value_max")), f"{run_dir(spark, 'running-max')}/per-value"
+        df.groupBy(order_col).agg(F.max(value_col).alias("__value_max")), scratch or f"{run_dir(spark, 'running-max')}/per-value"
     )
     fractions = [i / ranges for i in range(1, ranges)]
-    sketch = per_value.select(F.percentile_approx(order_col, fractions, int(1 / relative_error)).alias("b")).first()
+    sketch = per_value.select(F.percentile_approx(order_col, fractions, 20 * ranges).alias("b")).first()
     bounds = sorted(set(b for b in (sketch["b"] or []) if b is not None))
     bucketed = per_value.withColumn(_BUCKET, _range_bucket(order_col, bounds))
 

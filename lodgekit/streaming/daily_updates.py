@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgekit.operators.prefix import exclusive_running_max
 from lodgekit.plans.allocation import LIVE_STATUS
+from lodgekit.session import remove_own_folder, run_dir
 from lodgekit.sinks.snapshot import latest_commit, publish_snapshot, read_record, version_paths
 from lodgekit.streaming.rules import batch_version
 
@@ -44,9 +45,9 @@ def _previous(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[DataF
     return read_record(spark, record), (datetime.fromisoformat(carried) if carried else None)
 
 
-def mark_late(rows: DataFrame, carried: datetime | None) -> DataFrame:
+def mark_late(rows: DataFrame, carried: datetime | None, scratch: str | None = None) -> DataFrame:
     """Add ``watermark`` and ``late`` to dated rule rows of one batch of whole loads."""
-    prior = exclusive_running_max(rows, "loaded_at", "updated_at", "__prior")
+    prior = exclusive_running_max(rows, "loaded_at", "updated_at", "__prior", scratch=scratch)
     if carried is not None:
         carried_col = F.lit(carried.isoformat(sep=" ")).cast("timestamp_ntz")
         prior = prior.withColumn("__prior", F.greatest("__prior", carried_col))
@@ -58,9 +59,10 @@ def mark_late(rows: DataFrame, carried: datetime | None) -> DataFrame:
 def fold_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Count one micro-batch into the day table and divert its late rows."""
     previous, carried = _previous(spark, state_dir, batch_id)
+    scratch = f"{run_dir(spark, 'daily-updates')}/per-load"
     rows = batch.where(F.col("updated_at").isNotNull()).persist()
     try:
-        marked = mark_late(rows, carried).persist()
+        marked = mark_late(rows, carried, scratch).persist()
         version = batch_version(batch_id)
         publish_snapshot(
             marked.where("late").select("id", "name", "status", "updated_at", "loaded_at", "watermark"),
@@ -85,6 +87,7 @@ def fold_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state
         marked.unpersist()
     finally:
         rows.unpersist()
+        remove_own_folder(spark, scratch)
 
 
 def start_daily_updates(rules: DataFrame, state_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
