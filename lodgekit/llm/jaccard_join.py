@@ -31,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.llm.corpus import read_table, ship_package
@@ -107,7 +107,7 @@ def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, held in Words.parts(batch.column(1)):
-                sizes, sums, folds, merged, bitmaps = [], [], [], [], []
+                sizes, sums, folds, merged, short, bitmaps = [], [], [], [], [], []
                 for shingles in _sets(held, words):
                     n = len(shingles)
                     least_shared = -(-similarity * n // 100)
@@ -115,7 +115,9 @@ def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataF
                     sums.append(int(shingles.sum()))
                     folds.append(int(np.bitwise_xor.reduce(mix(shingles))))
                     bitmaps.append(_bitmap(shingles))
-                    merged.append(_shortest_first(shingles, long_lists.value)[: n - least_shared + 1].view(np.int64))
+                    first = _shortest_first(shingles, long_lists.value)[: n - least_shared + 1]
+                    merged.append(first.view(np.int64))
+                    short.append(len(first) - int(np.isin(first, long_lists.value, assume_unique=True).sum()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(sizes)),
@@ -123,12 +125,13 @@ def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataF
                         pa.array(np.array(sums, np.uint64).view(np.int64)),
                         pa.array(np.array(folds, np.uint64).view(np.int64)),
                         pa.array(merged, pa.list_(pa.int64())),
+                        pa.array(short, pa.int32()),
                         pa.array(bitmaps, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "sum", "fold", "merged", "bitmap"],
+                    ["doc_id", "n_shingles", "sum", "fold", "merged", "short", "bitmap"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>, bitmap binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>, short int, bitmap binary")
 
 
 def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -221,6 +224,29 @@ def _components(near: np.ndarray) -> Iterator[np.ndarray]:
                 yield np.flatnonzero(reached)
 
 
+def _shared_lists(classes: DataFrame) -> DataFrame:
+    """``(key, doc_id, n, members, pivot, who, who_else)`` for every entry of a merged list with two members or more.
+
+    Most shingles are on one document only.  Entries of short lists are sent once and
+    described where they meet.  Those of long lists, which a task may not hold, are
+    combined before they are sent and then joined to the lists' descriptions.
+    """
+    about = {
+        "members": F.count(F.lit(1)),
+        "pivot": F.min("doc_id"),
+        "who": F.bit_xor(F.xxhash64("doc_id")),
+        "who_else": F.bit_xor(F.xxhash64("doc_id", F.lit(1))),
+    }
+    columns = [F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n")]
+    short = classes.select(F.explode(F.slice("merged", F.lit(1), F.col("short"))).alias("key"), *columns)
+    together = Window.partitionBy("key")
+    short = short.withColumns({name: value.over(together) for name, value in about.items()}).where("members > 1")
+    rest = F.slice("merged", F.col("short") + 1, F.size("merged"))
+    long = classes.where(F.col("short") < F.size("merged")).select(F.explode(rest).alias("key"), *columns)
+    lists = long.groupBy("key").agg(*[value.alias(name) for name, value in about.items()]).where("members > 1")
+    return short.unionByName(long.join(lists, "key"))
+
+
 def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
     """The ``(doc_id, pivot)`` whose bitmaps leave a link possible."""
 
@@ -353,24 +379,13 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     classes = (
         described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy(same_set)
-        .agg(F.min("doc_id").alias("first_doc"), F.first("merged").alias("merged"), F.first("bitmap").alias("bitmap"))
+        .agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("merged", "short", "bitmap")])
     )
     bitmaps = classes.select(F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"), "bitmap")
-    postings = classes.select(F.explode("merged").alias("key"), F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"))
-    lists = (
-        postings.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("pivot"),
-            F.count(F.lit(1)).alias("members"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
-            F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_else"),
-        )
-        .where(F.col("members") > 1)
-        .groupBy("members", "who", "who_else", "pivot")
-        .agg(F.min("key").alias("key"))
-        .select("key", "members", "pivot")
-    )
-    merged = materialize(postings.join(lists, "key"), f"{work}/merged")
+    listed = materialize(_shared_lists(classes), f"{work}/listed")
+    # Copies of a passage share many lists with the same members; one of them is enough.
+    once = listed.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key")).select("key")
+    merged = materialize(listed.join(once, "key").drop("who", "who_else"), f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
     direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
     some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
