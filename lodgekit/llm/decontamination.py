@@ -220,9 +220,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_edits: float = MO
     return reduce(DataFrame.unionAll, passes) if passes else spark.createDataFrame([], schema)
 
 
+#: A document is dropped for passages of so many words; shorter ones, such as a one-word answer, occur in any text.
+LEAST_DROPPED_WORDS = 5
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage."""
-    found = find_benchmark(docs, benchmark).select("doc_id").distinct()
+    """The rows of ``docs`` that hold no benchmark passage of ``LEAST_DROPPED_WORDS`` words or more."""
+    long_enough = F.col("end_word") - F.col("first_word") >= LEAST_DROPPED_WORDS
+    found = find_benchmark(docs, benchmark).where(long_enough).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

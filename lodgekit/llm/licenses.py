@@ -194,7 +194,12 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     ).withColumn("_spdx", F.when(_holds_stem(text), _spdx_licenses(text)).otherwise(nothing))
 
     def holds(column: str, names: list[str]) -> Column:
-        return F.contains(F.concat(F.lit(","), F.array_join(column, ","), F.lit(",")), F.lit(f",{','.join(names)},"))
+        """Whether the rule's sentences stand in order, apart from those that a longer rule uses up."""
+        rule, left = f",{','.join(names)},", F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))
+        longer = {f",{','.join(other)}," for _, other in ALL_RULES} - {rule}
+        for other in sorted((o for o in longer if rule in o), key=len, reverse=True):
+            left = F.replace(left, F.lit(other), F.lit(",,"))
+        return F.contains(left, F.lit(rule))
 
     licenses = F.array_distinct(
         F.filter(

@@ -139,6 +139,12 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def read_findings(spark: SparkSession, ledger: str, version: str) -> DataFrame:
+    """``(blob, spans)`` under one version of the rules, once for each blob even if overlapping runs scanned it twice."""
+    entries = read_ledger(spark, ledger).where(F.col("rule_version") == version)
+    return entries.select("blob", "spans").dropDuplicates(["blob"])
+
+
 def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Scan what the ledger lacks, append it, and return the findings of this rule version.
 
@@ -149,7 +155,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     spark = versions.sparkSession
     version = rule_version(rules)
     addressed = versions.select(F.col("path").cast("string").alias("path"), "text", blob_id(F.col("text")).alias("blob"))
-    known = read_ledger(spark, ledger).where(F.col("rule_version") == version)
+    known = read_findings(spark, ledger, version)
     unseen = (
         addressed.groupBy("blob")
         .agg(F.min("path").alias("holder"))
@@ -160,7 +166,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...
     )
     texts = texts.select("v.blob", F.coalesce("v.text", F.lit("")).alias("text"))
     scan_blobs(texts, rules).select(F.lit(version).alias("rule_version"), "blob", "spans").write.mode("append").parquet(ledger)
-    return read_ledger(spark, ledger).where(F.col("rule_version") == version).select("blob", "spans")
+    return read_findings(spark, ledger, version)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:

@@ -78,12 +78,14 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = V
 
     Null keys are keys like any other; rows with equal keys are told apart by
     their other columns' hash, and rows equal throughout take neighbouring slots
-    in either order.  An empty table gives an empty result.
+    in either order.  All rows of a key are ranked in one task, so keys should be
+    nearly unique.  Columns that are already named ``shard`` or ``slot`` are
+    replaced.  An empty table gives an empty result.
     """
     if shards < 1 or shards > (1 << ARC_BITS):
         raise ValueError(f"shards must lie between 1 and {1 << ARC_BITS}")
-    spark = rows.sparkSession
-    # A second hash spreads rows of one key over the ring's arcs, so that no key can fill an arc.
+    spark, rows = rows.sparkSession, rows.drop("shard", "slot")
+    # The key's hash gives the place on the ring; a second one orders rows of equal keys.
     placed = rows.withColumns(
         {
             "_at": F.xxhash64(F.col(key).cast("string")),
