@@ -224,9 +224,11 @@ def _components(near: np.ndarray) -> Iterator[np.ndarray]:
                 yield np.flatnonzero(reached)
 
 
-def _shared_lists(classes: DataFrame) -> DataFrame:
+def _shared_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(key, doc_id, n, members, pivot, who, who_else)`` for every entry of a merged list with two members or more.
 
+    The first table has the short lists, the second the long ones.
+
     Most shingles are on one document only.  Entries of short lists are sent once and
     described where they meet.  Those of long lists, which a task may not hold, are
     combined before they are sent and then joined to the lists' descriptions.
@@ -234,7 +236,8 @@ def _shared_lists(classes: DataFrame) -> DataFrame:
     about = {
         "members": F.count(F.lit(1)),
         "pivot": F.min("doc_id"),
-        "who": F.bit_xor(F.xxhash64("doc_id")),
+        # With ``n`` in it, every use of the entries reads the same columns and can share one exchange.
+        "who": F.bit_xor(F.xxhash64("doc_id", "n")),
         "who_else": F.bit_xor(F.xxhash64("doc_id", F.lit(1))),
     }
     columns = [F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n")]
@@ -244,7 +247,7 @@ def _shared_lists(classes: DataFrame) -> DataFrame:
     rest = F.slice("merged", F.col("short") + 1, F.size("merged"))
     long = classes.where(F.col("short") < F.size("merged")).select(F.explode(rest).alias("key"), *columns)
     lists = long.groupBy("key").agg(*[value.alias(name) for name, value in about.items()]).where("members > 1")
-    return short.unionByName(long.join(lists, "key"))
+    return short, long.join(lists, "key")
 
 
 def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
@@ -382,10 +385,13 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         .agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("merged", "short", "bitmap")])
     )
     bitmaps = classes.select(F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"), "bitmap")
-    listed = materialize(_shared_lists(classes), f"{work}/listed")
+    short_lists, long_lists_shared = _shared_lists(classes)
     # Copies of a passage share many lists with the same members; one of them is enough.
-    once = listed.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key")).select("key")
-    merged = materialize(listed.join(once, "key").drop("who", "who_else"), f"{work}/merged")
+    both = short_lists.unionByName(long_lists_shared).where("doc_id = pivot")
+    once = both.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key")).select("key")
+    # Joined apart: the short lists' entries already lie where their keys meet.
+    kept = [part.join(once, "key").select("key", "doc_id", "n", "members", "pivot") for part in (short_lists, long_lists_shared)]
+    merged = materialize(kept[0].unionAll(kept[1]), f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
     direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
     some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
