@@ -31,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.llm.corpus import read_table, ship_package
@@ -224,30 +224,50 @@ def _components(near: np.ndarray) -> Iterator[np.ndarray]:
                 yield np.flatnonzero(reached)
 
 
-def _shared_lists(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(key, doc_id, n, members, pivot, who, who_else)`` for every entry of a merged list with two members or more.
+def _about_lists() -> dict[str, Column]:
+    """What is known of a list: its size, its least document, and two hashes of its members."""
+    return {
+        "members": F.count(F.lit(1)),
+        "pivot": F.min("doc_id"),
+        "who": F.bit_xor(F.xxhash64("doc_id")),
+        "who_else": F.bit_xor(F.xxhash64("doc_id", F.lit(1))),
+    }
+
+
+def _once(lists: DataFrame) -> DataFrame:
+    """One of the lists that have the same members: copies of a passage share many."""
+    return lists.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key"))
+
+
+def _entries(classes: DataFrame, shingles: Column) -> DataFrame:
+    return classes.select(F.explode(shingles).alias("key"), F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"))
+
 
-    The first table has the short lists, the second the long ones.
+def _lists_looked_up(classes: DataFrame) -> DataFrame:
+    """``(key, doc_id, n, members, pivot)`` for the entries of merged lists with two members or more.
+
+    The lists are described from entries combined before they are sent; the entries are
+    then joined to the descriptions.  That is the cheaper way where few lists are shared.
+    """
+    entries = _entries(classes, F.col("merged"))
+    lists = entries.groupBy("key").agg(*[value.alias(name) for name, value in _about_lists().items()]).where("members > 1")
+    return entries.join(_once(lists).select("key", "members", "pivot"), "key")
+
+
+def _lists_in_place(classes: DataFrame, work: str) -> DataFrame:
+    """The rows of :func:`_lists_looked_up`, for many shared lists.
 
     Most shingles are on one document only.  Entries of short lists are sent once and
     described where they meet.  Those of long lists, which a task may not hold, are
-    combined before they are sent and then joined to the lists' descriptions.
+    looked up.
     """
-    about = {
-        "members": F.count(F.lit(1)),
-        "pivot": F.min("doc_id"),
-        # With ``n`` in it, every use of the entries reads the same columns and can share one exchange.
-        "who": F.bit_xor(F.xxhash64("doc_id", "n")),
-        "who_else": F.bit_xor(F.xxhash64("doc_id", F.lit(1))),
-    }
-    columns = [F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n")]
-    short = classes.select(F.explode(F.slice("merged", F.lit(1), F.col("short"))).alias("key"), *columns)
-    together = Window.partitionBy("key")
+    about, together = _about_lists(), Window.partitionBy("key")
+    short = _entries(classes, F.slice("merged", F.lit(1), F.col("short")))
     short = short.withColumns({name: value.over(together) for name, value in about.items()}).where("members > 1")
-    rest = F.slice("merged", F.col("short") + 1, F.size("merged"))
-    long = classes.where(F.col("short") < F.size("merged")).select(F.explode(rest).alias("key"), *columns)
+    long = _entries(classes.where(F.col("short") < F.size("merged")), F.slice("merged", F.col("short") + 1, F.size("merged")))
     lists = long.groupBy("key").agg(*[value.alias(name) for name, value in about.items()]).where("members > 1")
-    return short, long.join(lists, "key")
+    listed = materialize(short.unionByName(long.join(lists, "key")), f"{work}/listed")
+    return listed.join(_once(listed).select("key"), "key").drop("who", "who_else")
 
 
 def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
@@ -364,13 +384,17 @@ def _open_lists(verified: DataFrame) -> DataFrame:
     return postings.join(lists, "key").select("key", "members", "doc_id", "pivot", "n")
 
 
-def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, many_lists: bool = False
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     ``component_id`` is the least ``doc_id`` reachable through links.  Null and
     empty texts have no shingles and stand alone; a text shorter than a window is
     one shingle.  Rows without ``doc_id`` belong to their text's group but cannot
     name it; rows that share a ``doc_id`` are taken as one document's versions.
+    ``many_lists`` chooses the plan for low similarities, which merge more lists of
+    each document; the result is the same.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -385,13 +409,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         .agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("merged", "short", "bitmap")])
     )
     bitmaps = classes.select(F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"), "bitmap")
-    short_lists, long_lists_shared = _shared_lists(classes)
-    # Copies of a passage share many lists with the same members; one of them is enough.
-    both = short_lists.unionByName(long_lists_shared).where("doc_id = pivot")
-    once = both.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key")).select("key")
-    # Joined apart: the short lists' entries already lie where their keys meet.
-    kept = [part.join(once, "key").select("key", "doc_id", "n", "members", "pivot") for part in (short_lists, long_lists_shared)]
-    merged = materialize(kept[0].unionAll(kept[1]), f"{work}/merged")
+    merged = materialize(_lists_in_place(classes, work) if many_lists else _lists_looked_up(classes), f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
     direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
     some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
@@ -449,7 +467,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The document with the least ``doc_id`` of every group, with the columns it had."""
-    groups = similar_groups(docs, words, similarity)
+    groups = similar_groups(docs, words, similarity, many_lists=True)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 

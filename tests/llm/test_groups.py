@@ -47,11 +47,12 @@ def _groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
 
 
 @pytest.mark.parametrize("task_members", [1000, 30])
-def test_groups_equal_brute_force(spark, monkeypatch, task_members):
+@pytest.mark.parametrize("many_lists", [False, True])
+def test_groups_equal_brute_force(spark, monkeypatch, task_members, many_lists):
     monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", task_members)
     rows = _near_copies(120)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(docs).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(docs, many_lists=many_lists).collect()}
     assert got == _groups(rows)
 
 
