@@ -1,11 +1,15 @@
 """Token sequences materialised in training order.
 
-Documents are encoded and packed into sequences of one fixed length.  A keyed
-Feistel network permutes the sequence numbers: walking its cycle until the value
-falls inside the range gives every sequence its own global slot, without a sort
-by random keys and without a table of the permutation.  Slots are then dealt to
-partitions by range, each a shard of equal rows in order, so a reader goes
-through files from front to back and can resume at any slot by arithmetic.
+The documents of a table, file after file and row after row, are encoded into one
+stream of ids, which is cut into sequences of one length.  A keyed Feistel network
+permutes the sequence numbers: walking its cycle until the value falls inside the
+range gives every sequence its own global slot, without a sort by random keys and
+without a table of the permutation.  Tasks take ranges of slots and write them in
+order as shards, files of equal numbers of equal rows, so a reader goes through them
+from front to back and can resume at any slot by arithmetic.
+
+The order depends on the table and the key alone.  However Spark splits the files,
+each task finds its place in the stream from the number of ids in the splits before.
 """
 
 from __future__ import annotations
@@ -17,8 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.llm.corpus import read_table, ship_package
@@ -28,11 +31,13 @@ from lodgekit.session import materialize, run_dir
 SEQUENCE_TOKENS = 1024
 #: Sequences in a shard; with two bytes a token a shard holds 16 MB.
 SHARD_ROWS = 8192
+#: Shards that one task writes at most.
+TASK_SHARDS = 32
 ROUNDS = 6
 MEMO_CHUNKS = 1_000_000
 
 
-class _Packer(dict):
+class _Encoder(dict):
     """Encodes texts to 16-bit ids, remembering what follows each space."""
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -49,6 +54,8 @@ class _Packer(dict):
 
     def ids(self, text: str) -> bytes:
         """Ids of a text and the id that ends a document."""
+        if not text:
+            return self.end
         if LOOSE_SPACE(text):
             return np.array(self.encode_ordinary(text), "<u2").tobytes() + self.end
         if len(self) > MEMO_CHUNKS:
@@ -57,60 +64,51 @@ class _Packer(dict):
         return np.array(self.encode_ordinary(first), "<u2").tobytes() + b"".join(map(self.__getitem__, rest)) + self.end
 
 
-def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``(part, number, doc_ids, n_tokens, ids)``: the texts of each partition end to end, cut every ``tokens`` ids.
+def encode_stream(docs: DataFrame, ranks: dict[bytes, int], tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``(file, first, start, doc_id, doc_start, n_ids, ids)``: the documents' ids in pieces of at most ``tokens``.
 
-    Each document is followed by an end id one above the ranks.  Null and empty
-    texts have no ids and are left out.  Only the last sequence of a partition is
-    padded, with end ids; ``n_tokens`` counts those before the padding.
+    ``docs`` must be read from files.  Rows that a task reads one after another from
+    a file form a run, named by the file and the first row's number; ``start`` counts
+    the run's ids before the piece and ``doc_start`` the document's.  Each document
+    ends with an id one above the ranks, which is all that null and empty texts have.
     """
     if len(ranks) >= 1 << 16:
         raise ValueError("ids must fit 16 bits")
     ship_package(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     stride = 2 * tokens
+    schema = pa.schema(
+        [
+            ("file", pa.string()),
+            ("first", pa.int64()),
+            ("start", pa.int64()),
+            ("doc_id", pa.int64()),
+            ("doc_start", pa.int64()),
+            ("n_ids", pa.int32()),
+            ("ids", pa.binary()),
+        ]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(table.value)
-        part, number = TaskContext.get().partitionId(), 0
-        held, inside = bytearray(), []
-
-        def rows(sequences: list[tuple[list[int], int, bytes]]) -> pa.RecordBatch:
-            nonlocal number
-            first, number = number, number + len(sequences)
-            inside_, counts, ids = zip(*sequences, strict=True)
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([part] * len(ids), pa.int32()),
-                    pa.array(range(first, number), pa.int64()),
-                    pa.array(inside_, pa.list_(pa.int64())),
-                    pa.array(counts, pa.int32()),
-                    pa.array(ids, pa.binary()),
-                ],
-                ["part", "number", "doc_ids", "n_tokens", "ids"],
-            )
-
-        ready = []
+        encoder = _Encoder(table.value)
+        file, first, last, start = None, 0, -1, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held += packer.ids(text)
-                inside.append(doc_id)
-                at = 0
-                while len(held) - at >= stride:
-                    ready.append((inside, tokens, bytes(held[at : at + stride])))
-                    at += stride
-                    inside = [doc_id] if len(held) > at else []
-                del held[:at]
-                if len(ready) >= 1024:
-                    yield rows(ready)
-                    ready = []
-        if held:
-            ready.append((inside, len(held) // 2, bytes(held) + packer.end * ((stride - len(held)) // 2)))
-        if ready:
-            yield rows(ready)
-
-    rows_in = docs.where(F.length("text") > 0).select(F.col("doc_id").cast("long"), "text")
-    return rows_in.mapInArrow(run, "part int, number long, doc_ids array<long>, n_tokens int, ids binary")
+            pieces = []
+            for doc_id, text, path, row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if path != file or row != last + 1:
+                    file, first, start = path, row, 0
+                last = row
+                ids = encoder.ids(text)
+                for at in range(0, len(ids), stride):
+                    piece = ids[at : at + stride]
+                    pieces.append((file, first, start, doc_id, at // 2, len(piece) // 2, piece))
+                    start += len(piece) // 2
+            if pieces:
+                columns = zip(*pieces, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    read = docs.select(F.col("doc_id").cast("long"), "text", "_metadata.file_path", "_metadata.row_index")
+    return read.mapInArrow(run, "file string, first long, start long, doc_id long, doc_start long, n_ids int, ids binary")
 
 
 def feistel(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -131,36 +129,102 @@ def feistel(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def in_training_order(sequences: DataFrame, key: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Stored ``sequences`` with ``slot`` and ``shard``; partition ``k`` of the result is shard ``k`` in order.
+def _join_pieces(tokens: int, end: bytes, shard_rows: int):
+    """Joins neighbouring pieces of one slot to a sequence; the last one of the stream is filled up with end ids."""
+
+    def row(slot: int, pieces: list[tuple[int, int, bytes]]) -> tuple:
+        ids = b"".join(p[2] for p in pieces)
+        n = len(ids) // 2
+        return slot // shard_rows, slot, [p[0] for p in pieces], [p[1] for p in pieces], [len(p[2]) // 2 for p in pieces], n, ids + end * (tokens - n)
+
+    types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary())
+    names = ["shard", "slot", "doc_ids", "doc_starts", "lengths", "n_tokens", "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, pieces = None, []
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    ``sequences`` must be read from storage: its rows are counted by partition
-    number before they are dealt out, and both readings must agree.  Written as
-    it is, the result makes one file for each shard.
+        for batch in batches:
+            rows = []
+            for slot, *piece in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if slot != at and pieces:
+                    rows.append(row(at, pieces))
+                    pieces = []
+                at = slot
+                pieces.append(piece)
+            if rows:
+                yield batch_of(rows)
+        if pieces:
+            yield batch_of([row(at, pieces)])
+
+    return run
+
+
+def write_training_order(
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    key: int,
+    folder: str,
+    tokens: int = SEQUENCE_TOKENS,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """Write ``docs`` as shuffled sequences to the new folder ``folder`` and return them as read from there.
+
+    ``docs`` must be read from files and have ``doc_id`` and ``text``; other columns are
+    left out, and repeated rows are documents like any other.  The shards are in
+    ``folder/shards``: file by file in the order of their names, ``shard_rows`` rows each but
+    the last, by rising ``slot``.  A row holds ``ids`` (``tokens`` unsigned 16-bit
+    numbers, ``n_tokens`` of them before the padding) and, for each piece of a document in
+    it, ``doc_ids``, ``doc_starts`` (the document's ids before the piece) and ``lengths``.
+    An empty table gives no rows.
     """
-    spark = sequences.sparkSession
-    ship_package(spark)
-    counts = sorted((r["part"], r["count"]) for r in sequences.groupBy("part").count().collect())
-    size, offsets = 0, []
-    for part, count in counts:
-        offsets.append((part, size))
-        size += count
+    spark = docs.sparkSession
+    stored = materialize(encode_stream(docs, ranks, tokens), f"{folder}/stream")
+    # A row for each run of rows that one task read; written, so that Spark knows how small it is.
+    sizes = stored.groupBy("file", "first").agg(F.sum("n_ids").alias("size"))
+    before = Window.orderBy("file", "first").rowsBetween(Window.unboundedPreceding, -1)
+    runs = materialize(sizes.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0))), f"{folder}/runs")
+    total = runs.agg(F.sum("size")).first()[0] or 0
+    sequences = -(-total // tokens)
+    shards = max(1, -(-sequences // shard_rows))
+    task_shards = max(1, min(TASK_SHARDS, shards // (2 * spark.sparkContext.defaultParallelism)))
 
     @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(feistel(index.to_numpy(), size, key))
-
-    # One offset for each task that packed sequences.
-    base = F.broadcast(spark.createDataFrame(offsets, "part int, base long"))
-    shards = max(1, -(-size // shard_rows))
-    return (
-        sequences.join(base, "part")
-        .withColumn("slot", slot(F.col("base") + F.col("number")))
-        .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int"))
-        .select("shard", "slot", "doc_ids", "n_tokens", "ids")
-        .repartitionById(shards, F.col("shard"))
-        .sortWithinPartitions("slot")
+    def slot_of(number: pd.Series) -> pd.Series:
+        return pd.Series(feistel(number.to_numpy(), sequences, key))
+
+    # A piece is no longer than a sequence, so it lies in one or two.
+    room = F.lit(tokens) - F.col("at") % tokens
+
+    def part(number, skipped, ids):
+        return F.struct(number.alias("number"), (F.col("doc_start") + skipped).alias("doc_start"), (F.col("at") + skipped).alias("at"), ids.alias("ids"))
+
+    here = F.floor(F.col("at") / tokens)
+    parts = F.array(
+        part(here, F.lit(0), F.expr(f"substring(ids, 1, int(2 * ({tokens} - at % {tokens})))")),
+        part(here + 1, room, F.expr(f"substring(ids, int(2 * ({tokens} - at % {tokens})) + 1)")),
+    )
+    pieces = (
+        stored.join(runs.select("file", "first", "base"), ["file", "first"])
+        .withColumn("at", F.col("base") + F.col("start"))
+        .select("doc_id", F.inline(parts))
+        .where(F.length("ids") > 0)
+        .withColumn("slot", slot_of("number"))
+    )
+    end = np.array([len(ranks)], "<u2").tobytes()
+    ordered = (
+        pieces.repartitionById(-(-shards // task_shards), F.floor(F.col("slot") / (shard_rows * task_shards)).cast("int"))
+        .sortWithinPartitions("slot", "at")
+        .select("slot", "doc_id", "doc_start", "ids")
+        .mapInArrow(
+            _join_pieces(tokens, end, shard_rows),
+            "shard long, slot long, doc_ids array<long>, doc_starts array<long>, lengths array<int>, n_tokens int, ids binary",
+        )
     )
+    ordered.write.option("maxRecordsPerFile", shard_rows).option("compression", "zstd").parquet(f"{folder}/shards")
+    return spark.read.schema(ordered.schema).parquet(f"{folder}/shards")
 
 
 def resume(shards: DataFrame, slot: int) -> DataFrame:
@@ -169,7 +233,6 @@ def resume(shards: DataFrame, slot: int) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, key: int = 2024) -> DataFrame:
-    """All documents as shuffled fixed-length token sequences."""
+    """All documents as shuffled fixed-length token sequences, read from the shards written for them."""
     ranks = read_ranks(rank_file(tokenizer_folder or os.environ["TOKENIZER_DIR"]))
-    packed = pack_sequences(read_table(spark, folder, "documents"), ranks)
-    return in_training_order(materialize(packed, f"{run_dir(spark, 'training-order')}/sequences"), key)
+    return write_training_order(read_table(spark, folder, "documents"), ranks, key, run_dir(spark, "training-order"))
