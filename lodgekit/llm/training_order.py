@@ -15,6 +15,7 @@ each task finds its place in the stream from the number of ids in the splits bef
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.llm.corpus import read_table, ship_package
-from lodgekit.llm.tokens import LOOSE_SPACE, PATTERN, rank_file, read_ranks
+from lodgekit.llm.tokens import PATTERN, rank_file, read_ranks
 from lodgekit.session import materialize, run_dir
 
 SEQUENCE_TOKENS = 1024
@@ -34,34 +35,6 @@ SHARD_ROWS = 8192
 #: Shards that one task writes at most.
 TASK_SHARDS = 32
 ROUNDS = 6
-MEMO_CHUNKS = 1_000_000
-
-
-class _Encoder(dict):
-    """Encodes texts to 16-bit ids, remembering what follows each space."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encode_ordinary = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        self.end = np.array([len(ranks)], "<u2").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode_ordinary(" " + chunk), "<u2").tobytes()
-        if len(chunk) < 64:
-            self[chunk] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a text and the id that ends a document."""
-        if not text:
-            return self.end
-        if LOOSE_SPACE(text):
-            return np.array(self.encode_ordinary(text), "<u2").tobytes() + self.end
-        if len(self) > MEMO_CHUNKS:
-            self.clear()
-        first, *rest = text.split(" ")
-        return np.array(self.encode_ordinary(first), "<u2").tobytes() + b"".join(map(self.__getitem__, rest)) + self.end
 
 
 def encode_stream(docs: DataFrame, ranks: dict[bytes, int], tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -90,7 +63,8 @@ def encode_stream(docs: DataFrame, ranks: dict[bytes, int], tokens: int = SEQUEN
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(table.value)
+        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={}).encode_ordinary
+        end = [len(table.value)]
         file, first, last, start = None, 0, -1, 0
         for batch in batches:
             pieces = []
@@ -98,7 +72,7 @@ def encode_stream(docs: DataFrame, ranks: dict[bytes, int], tokens: int = SEQUEN
                 if path != file or row != last + 1:
                     file, first, start = path, row, 0
                 last = row
-                ids = encoder.ids(text)
+                ids = np.array(array("H", encode(text or "") + end), "<u2").tobytes()
                 for at in range(0, len(ids), stride):
                     piece = ids[at : at + stride]
                     pieces.append((file, first, start, doc_id, at // 2, len(piece) // 2, piece))
