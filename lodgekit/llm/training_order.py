@@ -103,39 +103,6 @@ def feistel(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _join_pieces(tokens: int, end: bytes, shard_rows: int):
-    """Joins neighbouring pieces of one slot to a sequence; the last one of the stream is filled up with end ids."""
-
-    def row(slot: int, pieces: list[tuple[int, int, bytes]]) -> tuple:
-        ids = b"".join(p[2] for p in pieces)
-        n = len(ids) // 2
-        return slot // shard_rows, slot, [p[0] for p in pieces], [p[1] for p in pieces], [len(p[2]) // 2 for p in pieces], n, ids + end * (tokens - n)
-
-    types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary())
-    names = ["shard", "slot", "doc_ids", "doc_starts", "lengths", "n_tokens", "ids"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, pieces = None, []
-
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-        for batch in batches:
-            rows = []
-            for slot, *piece in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if slot != at and pieces:
-                    rows.append(row(at, pieces))
-                    pieces = []
-                at = slot
-                pieces.append(piece)
-            if rows:
-                yield batch_of(rows)
-        if pieces:
-            yield batch_of([row(at, pieces)])
-
-    return run
-
-
 def write_training_order(
     docs: DataFrame,
     ranks: dict[bytes, int],
@@ -187,15 +154,30 @@ def write_training_order(
         .where(F.length("ids") > 0)
         .withColumn("slot", slot_of("number"))
     )
-    end = np.array([len(ranks)], "<u2").tobytes()
+    tasks = -(-shards // task_shards)
+    # Spark deals rows to partitions by hash; for each partition, a number whose hash leads there.
+    # So grouping by slot needs no second shuffle, and partitions follow each other in slot order.
+    places = spark.range(64 * tasks).groupBy(F.pmod(F.hash("id"), F.lit(tasks)).alias("task")).agg(F.min("id").alias("place"))
+    sequence = F.sort_array(F.collect_list(F.struct("at", "doc_id", "doc_start", "ids"))).alias("pieces")
+    padding = F.lit(np.full(tokens, len(ranks), "<u2").tobytes())
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     ordered = (
-        pieces.repartitionById(-(-shards // task_shards), F.floor(F.col("slot") / (shard_rows * task_shards)).cast("int"))
-        .sortWithinPartitions("slot", "at")
-        .select("slot", "doc_id", "doc_start", "ids")
-        .mapInArrow(
-            _join_pieces(tokens, end, shard_rows),
-            "shard long, slot long, doc_ids array<long>, doc_starts array<long>, lengths array<int>, n_tokens int, ids binary",
+        pieces.withColumn("task", F.floor(F.col("slot") / (shard_rows * task_shards)).cast("int"))
+        .join(F.broadcast(places), "task")
+        .repartition(tasks, "place")
+        .groupBy("place", "slot")
+        .agg(sequence)
+        .sortWithinPartitions("slot")
+        .select(
+            F.floor(F.col("slot") / shard_rows).alias("shard"),
+            "slot",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.doc_start").alias("doc_starts"),
+            F.transform("pieces", lambda piece: (F.length(piece["ids"]) / 2).cast("int")).alias("lengths"),
+            ids.alias("ids"),
         )
+        .withColumn("n_tokens", (F.length("ids") / 2).cast("int"))
+        .withColumn("ids", F.substring(F.concat("ids", padding), 1, 2 * tokens))
     )
     ordered.write.option("maxRecordsPerFile", shard_rows).option("compression", "zstd").parquet(f"{folder}/shards")
     return spark.read.schema(ordered.schema).parquet(f"{folder}/shards")
