@@ -32,8 +32,8 @@ from lodgekit.session import materialize, run_dir
 SEQUENCE_TOKENS = 1024
 #: Sequences in a shard; with two bytes a token a shard holds 16 MB.
 SHARD_ROWS = 8192
-#: Shards that one task writes at most.
-TASK_SHARDS = 32
+#: Shards that one task writes at most; fewer while there are not several tasks for every core.
+TASK_SHARDS = 16
 ROUNDS = 6
 
 
@@ -130,7 +130,7 @@ def write_training_order(
     total = runs.agg(F.sum("size")).first()[0] or 0
     sequences = -(-total // tokens)
     shards = max(1, -(-sequences // shard_rows))
-    task_shards = max(1, min(TASK_SHARDS, shards // (2 * spark.sparkContext.defaultParallelism)))
+    task_shards = max(1, min(TASK_SHARDS, shards // (8 * spark.sparkContext.defaultParallelism)))
 
     @F.pandas_udf("long")
     def slot_of(number: pd.Series) -> pd.Series:
