@@ -1,10 +1,14 @@
 """Near-duplicate documents by exact Jaccard similarity of their word windows.
 
-The join is a T-occurrence search: two documents that are similar enough share
-at least T of their shingles.  Following DivideSkip, a document's inverted lists
-are divided in two.  The ``n - T + 1`` shortest must hold any partner at least
-once, so only these are merged; the T - 1 long ones are skipped and probed by
-binary search in the partner's sorted set when a pair is verified.
+The join is a T-occurrence search.  A document's shingles are dealt by hash into ``p``
+parts.  Sets that differ in at most ``d`` shingles have at least T = ``p - d`` parts in
+common, so a document is on ``p`` inverted lists, one for each part, and meets a partner
+on T of them.  Following DivideSkip, these lists are divided in two.  The ``d + 1``
+shortest must hold any partner at least once, so only these are merged; the T - 1 long
+ones are skipped, and what they hold is probed by binary search in the partner's sorted
+set when a pair is verified.  The more shingles a part has, the fewer documents share all
+of them: texts that only have a passage or common phrases in common hardly ever meet, and
+the lists stay short however many texts there are.
 
 Groups of copies make long merged lists, whose pairs are never enumerated:
 
@@ -42,9 +46,6 @@ from lodgekit.session import materialize, run_dir
 SHINGLE_WORDS = 3
 #: Documents link when 100 * shared >= SIMILARITY * all of their shingles.
 SIMILARITY = 90
-#: A list that this share of the documents is on counts as long whatever its rank.  At most
-#: (mean set size / share) shingles can reach it, which bounds the broadcast table of them.
-LONG_SHARE = 0.001
 #: Up to so many members that may be linked are compared in pairs; more are compared with a pivot.
 SHORT_MEMBERS = 12
 #: Members of one list that one task compares.
@@ -57,38 +58,33 @@ def _sets(held: Words, n: int) -> Iterator[np.ndarray]:
         yield np.unique(windows[a:b])
 
 
-def _shortest_first(shingles: np.ndarray, long_lists: np.ndarray) -> np.ndarray:
-    """Shingles in the common order: short lists by hash, then the long ones by hash."""
-    is_long = np.isin(shingles, long_lists, assume_unique=True)
-    return np.concatenate([shingles[~is_long], shingles[is_long]])
+def _most_apart(n: int, similarity: int) -> int:
+    """In how many shingles a set of ``n`` and one that is as large or larger differ at most if they link."""
+    return n * (100 - similarity) // similarity
 
 
-def _long_lists(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles on about ``LONG_SHARE`` of the documents or more, counted over all of them.
+def _merged_lists(shingles: np.ndarray, mixed: np.ndarray, similarity: int) -> np.ndarray:
+    """Keys of the shortest lists that a set is on, as many as must hold each partner once.
 
-    Parts of the table report what is frequent among their own documents.  The
-    exact membership only affects speed: every document uses the same list.
+    The number of parts follows from the smaller set's size, rounded to a power of two.
+    A set little above such a power may have partners below it and is on their lists too.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, held in Words.parts(batch.column(1)):
-                sets = list(_sets(held, words))
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts >= max(2, LONG_SHARE * len(sets))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "n"]
-                )
-
-    total = docs.count()
-    found = (
-        docs.mapInArrow(run, "shingle long, n long")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= F.lit(LONG_SHARE * total))
-        .select("shingle")
-    )
-    return np.sort(found.toPandas()["shingle"].to_numpy(np.int64)).view(np.uint64)
+    n = len(shingles)
+    level = max(1, n).bit_length() - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
+    keys = []
+    for power, largest in ((level, n), (level - 1, (1 << level) - 1)):
+        apart = _most_apart(largest, similarity)
+        if apart == 0 or 100 * largest < similarity * n:
+            continue
+        # A few parts more than needed, so that those with hardly a shingle can be skipped.
+        parts = _most_apart((2 << power) - 1, similarity) * 5 // 4 + 3
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        bounds = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
+        names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(power + 1 << 40))
+        lists = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ names)
+        keys.append(lists[np.lexsort((lists, -np.diff(bounds)))[: apart + 1]])
+    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
@@ -103,21 +99,18 @@ def _folded(bitmap: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
 
 
-def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataFrame:
+def _describe(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, held in Words.parts(batch.column(1)):
-                sizes, sums, folds, merged, short, bitmaps = [], [], [], [], [], []
+                sizes, sums, folds, merged, bitmaps = [], [], [], [], []
                 for shingles in _sets(held, words):
-                    n = len(shingles)
-                    least_shared = -(-similarity * n // 100)
-                    sizes.append(n)
+                    mixed = mix(shingles)
+                    sizes.append(len(shingles))
                     sums.append(int(shingles.sum()))
-                    folds.append(int(np.bitwise_xor.reduce(mix(shingles))))
+                    folds.append(int(np.bitwise_xor.reduce(mixed)))
                     bitmaps.append(_bitmap(shingles))
-                    first = _shortest_first(shingles, long_lists.value)[: n - least_shared + 1]
-                    merged.append(first.view(np.int64))
-                    short.append(len(first) - int(np.isin(first, long_lists.value, assume_unique=True).sum()))
+                    merged.append(_merged_lists(shingles, mixed, similarity))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(sizes)),
@@ -125,13 +118,12 @@ def _describe(docs: DataFrame, words: int, similarity: int, long_lists) -> DataF
                         pa.array(np.array(sums, np.uint64).view(np.int64)),
                         pa.array(np.array(folds, np.uint64).view(np.int64)),
                         pa.array(merged, pa.list_(pa.int64())),
-                        pa.array(short, pa.int32()),
                         pa.array(bitmaps, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "sum", "fold", "merged", "short", "bitmap"],
+                    ["doc_id", "n_shingles", "sum", "fold", "merged", "bitmap"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>, short int, bitmap binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, fold long, merged array<long>, bitmap binary")
 
 
 def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -171,7 +163,7 @@ def _list_rows(rows: list[tuple]) -> pa.RecordBatch:
 VERIFIED_SCHEMA = "doc_id long, pivot long, n long, linked boolean, difference binary, keys array<long>"
 
 
-def _verify(pairs: DataFrame, similarity: int, long_lists) -> DataFrame:
+def _verify(pairs: DataFrame, similarity: int) -> DataFrame:
     """For each (document, pivot) with both sets: whether they link, and where else the document may be linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +171,9 @@ def _verify(pairs: DataFrame, similarity: int, long_lists) -> DataFrame:
             out = []
             for doc_id, pivot, mine, its, direct in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
                 a, b = np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64)
-                # The long lists are probed here: a binary search of one sorted set in the other.
+                # What the skipped lists hold is probed here: a binary search of one sorted set in the other.
                 shared = b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
-                own = _shortest_first(a[~shared], long_lists.value)
+                own = a[~shared]
                 lacking = b[~np.isin(b, a, assume_unique=True)]
                 linked = bool(_links(len(a), len(b), len(own) + len(lacking), similarity))
                 if direct:
@@ -225,26 +217,19 @@ def _components(near: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _shared_lists(classes: DataFrame) -> DataFrame:
-    """``(key, doc_id, n, members, pivot, who, who_else)`` for every entry of a merged list with two members or more.
+    """``(key, doc_id, members, pivot, who, who_else)`` for every entry of a merged list with two members or more.
 
-    Most shingles are on one document only.  Entries of short lists are sent once and
-    described where they meet.  Those of long lists, which a task may not hold, are
-    combined before they are sent and then joined to the lists' descriptions.
+    Most lists have one member only, so entries are sent once and described where they meet.
     """
+    together = Window.partitionBy("key")
     about = {
         "members": F.count(F.lit(1)),
         "pivot": F.min("doc_id"),
         "who": F.bit_xor(F.xxhash64("doc_id")),
         "who_else": F.bit_xor(F.xxhash64("doc_id", F.lit(1))),
     }
-    columns = [F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n")]
-    short = classes.select(F.explode(F.slice("merged", F.lit(1), F.col("short"))).alias("key"), *columns)
-    together = Window.partitionBy("key")
-    short = short.withColumns({name: value.over(together) for name, value in about.items()}).where("members > 1")
-    rest = F.slice("merged", F.col("short") + 1, F.size("merged"))
-    long = classes.where(F.col("short") < F.size("merged")).select(F.explode(rest).alias("key"), *columns)
-    lists = long.groupBy("key").agg(*[value.alias(name) for name, value in about.items()]).where("members > 1")
-    return short.unionByName(long.join(lists, "key"))
+    entries = classes.select(F.explode("merged").alias("key"), F.col("first_doc").alias("doc_id"))
+    return entries.withColumns({name: value.over(together) for name, value in about.items()}).where("members > 1")
 
 
 def _possible_pairs(pairs: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
@@ -306,8 +291,19 @@ def _possible_on_lists(lists: DataFrame, similarity: int) -> DataFrame:
     return lists.select("key", "doc_id", "n", "bitmap").groupBy("key").applyInArrow(solve, "doc_id long, pivot long, direct boolean")
 
 
+def _joint_lists(lists: DataFrame) -> DataFrame:
+    """``(pivot, key, doc_id, n)``: the lists of a pivot as one, without a key, if they have up to ``TASK_MEMBERS`` together."""
+    together = lists.groupBy("pivot", "doc_id").agg(F.lit(1)).groupBy("pivot").agg((F.count(F.lit(1)) <= TASK_MEMBERS).alias("few"))
+    key = F.when(~F.col("few"), F.col("key")).alias("key")
+    return lists.join(together, "pivot").select("pivot", key, "doc_id", "n").distinct()
+
+
 def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
-    """Links that join the similar members of each short list, one per member at most."""
+    """Links that join the similar members of each short list, one per member at most.
+
+    Near copies of a long text share many lists, so lists with the same pivot are solved together
+    while one task can compare their members; each difference is then sent once, not for every list.
+    """
 
     def solve(group: pa.Table) -> pa.Table:
         doc_id, n = group["doc_id"].to_numpy(), group["n"].to_numpy()
@@ -331,7 +327,7 @@ def _solve_lists(lists: DataFrame, similarity: int) -> DataFrame:
             ends[0].extend(others), ends[1].extend([first] * len(others))
         return pa.table({"doc_id": pa.array(ends[0], pa.int64()), "pivot": pa.array(ends[1], pa.int64())})
 
-    return lists.groupBy("key").applyInArrow(solve, "doc_id long, pivot long")
+    return lists.groupBy("pivot", "key").applyInArrow(solve, "doc_id long, pivot long")
 
 
 def _pairs_within(lists: DataFrame, similarity: int) -> DataFrame:
@@ -373,19 +369,19 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     ship_package(spark)
     work = run_dir(spark, "jaccard-join")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    long_lists = spark.sparkContext.broadcast(_long_lists(rows, words))
-    described = materialize(_describe(rows, words, similarity, long_lists), f"{work}/described")
+    described = materialize(_describe(rows, words, similarity), f"{work}/described")
     same_set = ["n_shingles", "sum", "fold"]
     classes = (
         described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy(same_set)
-        .agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("merged", "short", "bitmap")])
+        .agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("merged", "bitmap")])
     )
     bitmaps = classes.select(F.col("first_doc").alias("doc_id"), F.col("n_shingles").alias("n"), "bitmap")
     listed = materialize(_shared_lists(classes), f"{work}/listed")
     # Copies of a passage share many lists with the same members; one of them is enough.
     once = listed.groupBy("members", "who", "who_else", "pivot").agg(F.min("key").alias("key")).select("key")
-    merged = materialize(listed.join(once, "key").drop("who", "who_else"), f"{work}/merged")
+    merged = listed.join(once, "key").drop("who", "who_else").join(bitmaps.drop("bitmap"), "doc_id")
+    merged = materialize(merged, f"{work}/merged")
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
     direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
     some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
@@ -404,7 +400,7 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
 
     def compare(some: DataFrame) -> DataFrame:
         both = some.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its", "direct")
-        return _verify(both, similarity, long_lists)
+        return _verify(both, similarity)
 
     # Pairs of short lists are all there; only members of the others can be linked past their pivot.
     verified = materialize(compare(pairs).where("linked or size(keys) > 0"), f"{work}/verified")
@@ -417,10 +413,10 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         links.append(materialize(found, f"{work}/few-{level}"))
         # A document may have met one pivot on several lists, always with the same difference.
         differences = verified.select("doc_id", "pivot", "difference").dropDuplicates(["doc_id", "pivot"])
-        many = lists.where(F.col("members") > SHORT_MEMBERS).join(differences, ["doc_id", "pivot"]).drop("pivot")
-        some = many.where(F.col("members") <= TASK_MEMBERS)
+        some = _joint_lists(lists.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS)))
+        some = some.join(differences, ["doc_id", "pivot"])
         links.append(materialize(_solve_lists(some, similarity), f"{work}/links-{level}"))
-        long = many.where(F.col("members") > TASK_MEMBERS)
+        long = lists.where(F.col("members") > TASK_MEMBERS).join(differences, ["doc_id", "pivot"]).drop("pivot")
         if long.isEmpty():
             break
         level += 1

@@ -6,9 +6,11 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lodgekit.llm import jaccard_join, repeated_text
+from lodgekit.llm.wordhash import mix
 
 ODD = [(9000, None), (9001, ""), (9002, "one"), (9003, "One"), (9004, "a b"), (9005, " \n\t ")]
 
@@ -78,3 +80,24 @@ def test_remainders_equal_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = repeated_text.remove_repeated(docs).collect()
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == _remainders(rows)
+
+
+@pytest.mark.parametrize("similarity", [90, 80])
+def test_similar_sets_meet_and_a_shared_passage_is_no_meeting(similarity):
+    draw = np.random.default_rng(5)
+
+    def lists(shingles):
+        return set(jaccard_join._merged_lists(shingles, mix(shingles), similarity).tolist())
+
+    for n in [*range(4, 40), 63, 64, 65, 120, 127, 128, 300, 1000]:
+        for _ in range(20):
+            base = np.unique(draw.integers(0, 1 << 64, n, np.uint64))
+            gone, new = draw.integers(0, n // 4 + 1, 2)
+            other = np.unique(np.concatenate([base[draw.permutation(n)[gone:]], draw.integers(0, 1 << 64, new, np.uint64)]))
+            shared = len(np.intersect1d(base, other))
+            if gone + new and 100 * shared >= similarity * (n + len(other) - shared):
+                assert lists(base) & lists(other)
+    passage = draw.integers(0, 1 << 64, 40, np.uint64)
+    texts = [lists(np.unique(np.concatenate([passage, draw.integers(0, 1 << 64, 460, np.uint64)]))) for _ in range(50)]
+    met = sum(len(a & b) for i, a in enumerate(texts) for b in texts[:i])
+    assert met < 25
