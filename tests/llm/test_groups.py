@@ -101,3 +101,11 @@ def test_similar_sets_meet_and_a_shared_passage_is_no_meeting(similarity):
     texts = [lists(np.unique(np.concatenate([passage, draw.integers(0, 1 << 64, 460, np.uint64)]))) for _ in range(50)]
     met = sum(len(a & b) for i, a in enumerate(texts) for b in texts[:i])
     assert met < 25
+
+
+def test_lists_of_one_pivot_are_joined_while_a_task_can_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", 20)
+    rows = [(key, doc, pivot, 100) for pivot, members in ((1, 20), (2, 21)) for key in (10 * pivot, 10 * pivot + 1) for doc in range(100, 100 + members)]
+    joined = jaccard_join._joint_lists(spark.createDataFrame(rows, "key long, doc_id long, pivot long, n long")).collect()
+    keys = {pivot: Counter(r["key"] for r in joined if r["pivot"] == pivot) for pivot in (1, 2)}
+    assert keys == {1: {None: 20}, 2: {20: 21, 21: 21}}
