@@ -16,15 +16,18 @@ Groups of copies make long merged lists, whose pairs are never enumerated:
 * Documents that only share a passage are told apart by bitmaps of a bit or two for each shingle.  The
   bits in which two bitmaps differ are at most the shingles in which the sets differ, so a pair
   that is too far apart there is never similar, and its sets are never sent anywhere.
-* Where many members of a list may be linked, they are verified against one pivot, the least document.
-  If two members x and y are similar but the shingles in which x and y differ from the
-  pivot are disjoint, both are similar to the pivot, which already links them.
-  Only members that share such a difference can be linked in another way, so what
-  remains are the much shorter lists of shared differences.  Comparing two members
-  there takes their differences alone, not their sets.
-* A list of differences is solved in one task up to ``TASK_MEMBERS``; a longer one
-  gets a pivot of its own and falls apart into lists of further differences.
-
+* Where many members of a list may be linked, all that reach each other over such lists are one
+  family.  A family is solved in one task up to ``TASK_MEMBERS``.
+* A larger family gets a pivot: the shingles that most members have, as a small sample shows.  Members
+  are from then on described by the shingles in which they differ from the pivot, and meet one
+  document, the hub, which is nearest to it.  If two members are similar but share none of these
+  differences, both are similar to the hub, which links them.  Only members that share a
+  difference can be linked in another way, so what remains are the much shorter lists of shared
+  differences.  Edits of a common original are few and scattered, so these lists grow with
+  the family, not with its square.
+* A list of differences is solved like a family; a longer one gets a pivot of its own.
+
+Any set would do as a pivot, so the sample decides how long the lists are, never who is linked.
 The result is exact for any group size.
 """
 
@@ -32,6 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +50,13 @@ from lodgekit.session import materialize, run_dir
 SHINGLE_WORDS = 3
 #: Documents link when 100 * shared >= SIMILARITY * all of their shingles.
 SIMILARITY = 90
-#: Up to so many members that may be linked are compared in pairs; more are compared with a pivot.
+#: Up to so many members that may be linked are compared in pairs; more are solved as a family.
 SHORT_MEMBERS = 12
-#: Members of one list that one task compares.
+#: Members of one list that one task compares, and bytes of their sets.
 TASK_MEMBERS = 1000
+TASK_BYTES = 64 << 20
+#: About so many members of a longer list decide on its pivot.
+PIVOT_MEMBERS = 64
 
 
 def _sets(held: Words, n: int) -> Iterator[np.ndarray]:
@@ -138,14 +145,13 @@ def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _next_keys(difference: np.ndarray, lacking: np.ndarray, key: int, n: int, similarity: int) -> np.ndarray:
+def _next_keys(difference: np.ndarray, key: int, n: int, similarity: int) -> np.ndarray:
     """Keys under which a document with ``n`` shingles meets all partners that share one of its differences.
 
     A partner differs from the document in few shingles, so in any common order the
     first shared difference is among the first of both.
     """
-    most = n * (100 - similarity) // similarity
-    order = np.concatenate([difference, lacking])[: most + 1]
+    order = difference[: _most_apart(n, similarity) + 1]
     return mix(order ^ mix(np.full(1, key, np.int64).view(np.uint64))).view(np.int64)
 
 
@@ -154,52 +160,72 @@ def _links(n: np.ndarray, m: np.ndarray, differing: np.ndarray, similarity: int)
     return 100 * (n + m - differing) >= similarity * (n + m + differing)
 
 
-def _list_rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = [("doc_id", pa.int64()), ("pivot", pa.int64()), ("n", pa.int64()), ("linked", pa.bool_()), ("difference", pa.binary()), ("keys", pa.list_(pa.int64()))]
-    columns = list(zip(*rows, strict=True)) if rows else [[] for _ in types]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, types, strict=True)], [name for name, _ in types])
+def _verify(pairs: DataFrame, similarity: int) -> DataFrame:
+    """The ``(doc_id, pivot)`` that link, of pairs with both sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for mine, its in zip(*(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
+                a, b = np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64)
+                # What the skipped lists hold is probed here: a binary search of one sorted set in the other.
+                shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+                keep.append(bool(_links(len(a), len(b), len(a) + len(b) - 2 * shared, similarity)))
+            yield batch.select(["doc_id", "pivot"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(run, "doc_id long, pivot long")
+
 
+def _pivots(lists: DataFrame) -> DataFrame:
+    """``(key, pivot)``: the shingles that more than half of a list's sampled members have."""
 
-VERIFIED_SCHEMA = "doc_id long, pivot long, n long, linked boolean, difference binary, keys array<long>"
+    def most(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(d, np.uint64) for d in group["difference"].to_pylist()]
+        values, seen = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.table({"key": group["key"][:1], "pivot": pa.array([values[2 * seen > len(sets)].tobytes()], pa.binary())})
 
+    sample = lists.where((F.pmod(F.xxhash64("doc_id", "key"), "members") < PIVOT_MEMBERS) | (F.col("doc_id") == F.col("least")))
+    return sample.select("key", "difference").groupBy("key").applyInArrow(most, "key long, pivot binary")
 
-def _verify(pairs: DataFrame, similarity: int) -> DataFrame:
-    """For each (document, pivot) with both sets: whether they link, and where else the document may be linked."""
+
+def _from_pivot(lists: DataFrame, similarity: int) -> DataFrame:
+    """``(key, doc_id, n, difference, distance)`` of members with their list's pivot.
+
+    The member of the least ``distance`` is the hub.  Distances are weighed by size so that two
+    members that link without a shared difference both link to it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc_id, pivot, mine, its, direct in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                a, b = np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64)
-                # What the skipped lists hold is probed here: a binary search of one sorted set in the other.
-                shared = b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
-                own = a[~shared]
-                lacking = b[~np.isin(b, a, assume_unique=True)]
-                linked = bool(_links(len(a), len(b), len(own) + len(lacking), similarity))
-                if direct:
-                    out.append((doc_id, pivot, len(a), linked, b"", []))
-                    continue
-                keys = _next_keys(own, lacking, pivot, len(a), similarity)
-                out.append((doc_id, pivot, len(a), linked, np.concatenate([own, lacking]).tobytes(), keys))
-            yield _list_rows(out)
+            differences, distances = [], []
+            for n, mine, its in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+                apart = np.setxor1d(np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64), assume_unique=True)
+                differences.append(apart.tobytes())
+                distances.append((100 + similarity) * len(apart) - (100 - similarity) * n)
+            columns = [*batch.columns[:3], pa.array(differences, pa.binary()), pa.array(distances, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n", "difference", "distance"])
 
-    return pairs.mapInArrow(run, VERIFIED_SCHEMA)
+    both = lists.select("key", "doc_id", "n", "difference").join(_pivots(lists), "key")
+    return both.mapInArrow(run, "key long, doc_id long, n long, difference binary, distance long")
 
 
-def _verify_differences(members: DataFrame, similarity: int) -> DataFrame:
-    """As :func:`_verify`, for members of a long list of differences and that list's pivot."""
+def _meet_hub(members: DataFrame, similarity: int) -> DataFrame:
+    """For each member of a list and the list's hub: whether they link, and where else the member may be linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, doc_id, n, mine, pivot, m, its in zip(*(batch.column(i).to_pylist() for i in range(7)), strict=True):
+            linked, keys = [], []
+            for key, n, mine, m, its in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 5, 6)), strict=True):
                 a, b = np.frombuffer(mine, np.uint64), np.frombuffer(its, np.uint64)
-                apart = np.setxor1d(a, b, assume_unique=True)
-                linked = bool(_links(n, m, len(apart), similarity))
-                out.append((doc_id, pivot, n, linked, apart.tobytes(), _next_keys(apart, apart[:0], key, n, similarity)))
-            yield _list_rows(out)
+                linked.append(bool(_links(n, m, len(np.setxor1d(a, b, assume_unique=True)), similarity)))
+                keys.append(_next_keys(a, key, n, similarity))
+            columns = [*batch.columns[:5], pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "n", "difference", "hub", "linked", "keys"])
 
-    return members.mapInArrow(run, VERIFIED_SCHEMA)
+    hubs = members.groupBy("key").agg(F.min(F.struct("distance", "doc_id", "n", "difference")).alias("h"))
+    others = members.join(hubs, "key").where(F.col("doc_id") != F.col("h.doc_id"))
+    others = others.select("key", "doc_id", "n", "difference", F.col("h.doc_id").alias("hub"), F.col("h.n").alias("m"), F.col("h.difference").alias("its"))
+    return others.mapInArrow(run, "pivot long, doc_id long, n long, difference binary, hub long, linked boolean, keys array<long>")
 
 
 def _components(near: np.ndarray) -> Iterator[np.ndarray]:
@@ -344,6 +370,7 @@ def _open_lists(verified: DataFrame) -> DataFrame:
         postings.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("members"),
+            F.min("doc_id").alias("least"),
             F.min("linked").alias("all_linked"),
             F.bit_xor(F.xxhash64("doc_id")).alias("who"),
             F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_else"),
@@ -351,10 +378,39 @@ def _open_lists(verified: DataFrame) -> DataFrame:
         .where((F.col("members") > 1) & ~F.col("all_linked"))
         # Near copies share many differences from many pivots; lists of the same members need solving once.
         .groupBy("members", "who", "who_else")
-        .agg(F.min("key").alias("key"))
-        .select("key", "members")
+        .agg(F.min("key").alias("key"), F.min("least").alias("least"))
+        .select("key", "members", "least")
     )
-    return postings.join(lists, "key").select("key", "members", "doc_id", "pivot", "n")
+    return postings.join(lists, "key").select("key", "members", "least", "doc_id", "pivot", "n")
+
+
+def _families(edges: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(key, doc_id, members, least, few)`` for all that reach each other through ``edges``; one task can solve a family of few."""
+    incidence = edges.select("doc_id", F.col("pivot").alias("key")).unionAll(edges.select("pivot", "pivot").distinct())
+    groups = connected_components(incidence.withColumn("label", F.col("doc_id")), "doc_id", "key", "label")
+    groups = groups.select("doc_id", F.col("component").alias("key"), F.col("component_size").alias("members"))
+    held = groups.join(sizes, "doc_id").groupBy("key").agg((8 * F.sum("n") <= TASK_BYTES).alias("fits"))
+    few = (F.col("members") <= TASK_MEMBERS) & F.col("fits")
+    return groups.join(held, "key").select("key", "doc_id", "members", F.col("key").alias("least"), few.alias("few"))
+
+
+def _family_links(families: DataFrame, similarity: int, work: str) -> list[DataFrame]:
+    """Links ``(doc_id, pivot)`` that join the similar members of every family; the sets are its first differences."""
+    families = families.withColumnRenamed("shingles", "difference").withColumn("n", (F.length("difference") / 8).cast("long"))
+    few = families.where("few").withColumn("pivot", F.col("key"))
+    links = [materialize(_solve_lists(few, similarity), f"{work}/links")]
+    long = families.where("not few")
+    for level in count():
+        if long.isEmpty():
+            return links
+        members = materialize(_from_pivot(long, similarity), f"{work}/members-{level}")
+        verified = materialize(_meet_hub(members, similarity), f"{work}/verified-{level}")
+        links.append(verified.where("linked").select("doc_id", F.col("hub").alias("pivot")))
+        lists = materialize(_open_lists(verified), f"{work}/lists-{level}")
+        differences, same = verified.select("doc_id", "pivot", "n", "difference"), ["doc_id", "pivot", "n"]
+        some = _joint_lists(lists.where(F.col("members") <= TASK_MEMBERS)).join(differences, same)
+        links.append(materialize(_solve_lists(some, similarity), f"{work}/links-{level}"))
+        long = lists.where(F.col("members") > TASK_MEMBERS).join(differences, same).drop("pivot")
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -385,45 +441,28 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     short = merged.where(F.col("members") <= SHORT_MEMBERS)
     direct = _possible_pairs(_pairs_within(short, similarity).distinct(), bitmaps, similarity)
     some = merged.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS))
-    on_lists = _possible_on_lists(some.join(bitmaps.drop("n"), "doc_id"), similarity)
-    by_pivot = merged.where((F.col("members") > TASK_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
-    pairs = (
-        direct.withColumn("direct", F.lit(True))
-        .unionAll(on_lists)
-        .unionAll(by_pivot.select("doc_id", "pivot", F.lit(False)))
-        .groupBy("doc_id", "pivot")
-    )
-    pairs = materialize(pairs.agg(F.min("direct").alias("direct")), f"{work}/pairs")
-    members = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    sets = materialize(_stored_sets(rows.join(members, "doc_id", "left_semi"), words), f"{work}/sets")
+    on_lists = materialize(_possible_on_lists(some.join(bitmaps.drop("n"), "doc_id"), similarity), f"{work}/on-lists")
+    on_long = merged.where((F.col("members") > TASK_MEMBERS) & (F.col("doc_id") > F.col("pivot")))
+    edges = on_lists.where("not direct").select("doc_id", "pivot").unionAll(on_long.select("doc_id", "pivot")).distinct()
+    edges = materialize(edges, f"{work}/edges")
+    pairs = direct.unionAll(on_lists.where("direct").select("doc_id", "pivot")).distinct()
+    families = None
+    if not edges.isEmpty():
+        families = materialize(_families(edges, bitmaps.select("doc_id", "n")), f"{work}/families")
+        # Families are solved whole, so pairs within one need no comparison of their own.
+        mine = families.select("doc_id", F.col("key").alias("mine"))
+        its = families.select(F.col("doc_id").alias("pivot"), F.col("key").alias("its"))
+        pairs = pairs.join(mine, "doc_id", "left").join(its, "pivot", "left").where("mine is null or its is null or mine != its")
+    pairs = materialize(pairs.select("doc_id", "pivot"), f"{work}/pairs")
+    members = pairs.select("doc_id").union(pairs.select("pivot"))
+    if families is not None:
+        members = members.union(families.select("doc_id"))
+    sets = materialize(_stored_sets(rows.join(members.distinct(), "doc_id", "left_semi"), words), f"{work}/sets")
     its = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("its"))
-
-    def compare(some: DataFrame) -> DataFrame:
-        both = some.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its", "direct")
-        return _verify(both, similarity)
-
-    # Pairs of short lists are all there; only members of the others can be linked past their pivot.
-    verified = materialize(compare(pairs).where("linked or size(keys) > 0"), f"{work}/verified")
-    links, level = [], 0
-    while True:
-        links.append(verified.where("linked").select("doc_id", "pivot"))
-        lists = materialize(_open_lists(verified), f"{work}/lists-{level}")
-        few = _pairs_within(lists.where(F.col("members") <= SHORT_MEMBERS), similarity).distinct()
-        found = compare(few.withColumn("direct", F.lit(True))).where("linked").select("doc_id", "pivot")
-        links.append(materialize(found, f"{work}/few-{level}"))
-        # A document may have met one pivot on several lists, always with the same difference.
-        differences = verified.select("doc_id", "pivot", "difference").dropDuplicates(["doc_id", "pivot"])
-        some = _joint_lists(lists.where((F.col("members") > SHORT_MEMBERS) & (F.col("members") <= TASK_MEMBERS)))
-        some = some.join(differences, ["doc_id", "pivot"])
-        links.append(materialize(_solve_lists(some, similarity), f"{work}/links-{level}"))
-        long = lists.where(F.col("members") > TASK_MEMBERS).join(differences, ["doc_id", "pivot"]).drop("pivot")
-        if long.isEmpty():
-            break
-        level += 1
-        pivots = long.groupBy("key").agg(F.min(F.struct("doc_id", "n", "difference")).alias("p"))
-        others = long.join(pivots, "key").where(F.col("doc_id") > F.col("p.doc_id"))
-        others = others.select("key", "doc_id", "n", "difference", F.col("p.doc_id").alias("pivot"), F.col("p.n").alias("m"), F.col("p.difference").alias("its"))
-        verified = materialize(_verify_differences(others, similarity), f"{work}/verified-{level}")
+    both = pairs.join(sets, "doc_id").join(its, "pivot").select("doc_id", "pivot", "shingles", "its")
+    links = [materialize(_verify(both, similarity), f"{work}/linked")]
+    if families is not None:
+        links += _family_links(families.join(sets, "doc_id"), similarity, work)
     firsts = classes.select(*same_set, "first_doc")
     edges = reduce(DataFrame.unionAll, links)
     if not edges.isEmpty():

@@ -57,6 +57,31 @@ def test_groups_equal_brute_force(spark, monkeypatch, task_members):
     assert got == _groups(rows)
 
 
+def test_work_grows_with_a_family_of_near_copies_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", 40)
+    draw, written = random.Random(6), []
+
+    def counted(df, folder, write=jaccard_join.materialize):
+        table = write(df, folder)
+        written[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+    rows = []
+    for i in range(480):
+        words = list(base)
+        for _ in range(draw.randint(1, 7)):
+            words[draw.randrange(300)] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    for some in (rows[:120], rows):
+        written.append(0)
+        docs = spark.createDataFrame(some, "doc_id long, text string")
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_groups(docs).collect()}
+        assert got == _groups(some)
+    assert written[1] < 6 * written[0]
+
+
 def _remainders(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, str]]:
     seen: set[bytes] = set()
     out = {}
